@@ -253,7 +253,10 @@ def poisson_rate(line: Column, p_under: Column, max_rate: float = 50.0) -> Colum
     ``max_rate``.  NULL or out-of-range inputs give NULL.
     """
     n = F.floor(line).cast("int")
-    solved = bisect_decreasing(lambda lam: poisson_cdf(n, lam), p_under, F.lit(0.0), F.lit(max_rate))
+    cap = F.lit(float(max_rate))
+    solved = F.when(poisson_cdf(n, cap) > p_under, cap).otherwise(
+        bisect_decreasing(lambda lam: poisson_cdf(n, lam), p_under, F.lit(0.0), cap)
+    )
     valid = line.isNotNull() & (line >= 0.0) & (p_under > 0.0) & (p_under < 1.0)
     return F.when(valid, F.when(line < 1.0, -F.log(p_under)).otherwise(solved))
 

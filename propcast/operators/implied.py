@@ -23,16 +23,60 @@ NORMAL_MARKETS = [r[0] for r in rules.WEEKLY_MARKET_RULES if r[1] == "normal"]
 PRICE = ["outcome_line", "over_odds", "under_odds"]
 
 
-def _solve_distinct(rows: DataFrame, keys: list[str], outputs: dict[str, F.Column]) -> DataFrame:
-    """Evaluate ``outputs`` once per distinct ``keys`` tuple and join back.
+def _solve_distinct(rows: DataFrame, keys: list[str], solve) -> DataFrame:
+    """Run ``solve`` (a DataFrame transform adding result columns) once per
+    distinct ``keys`` tuple and join the results back.
 
     Keys holding NULL cannot be solved; they get NULL outputs through the
     left join, which never matches NULL keys.
     """
-    solved = rows.select(*keys).distinct().select(*keys, *[c.alias(n) for n, c in outputs.items()])
+    solved = solve(rows.select(*keys).distinct())
     return rows.join(solved, keys, "left")
 
 
+def with_fair_under(df: DataFrame, out: str = "_pu") -> DataFrame:
+    """Adds the margin-free under probability of (over_odds, under_odds)."""
+    return df.withColumn(out, odds.fair_under(F.col("over_odds"), F.col("under_odds")))
+
+
+def poisson_columns(df: DataFrame) -> DataFrame:
+    """Adds mean_outcome: the Poisson rate implied at outcome_line."""
+    staged = with_fair_under(df)
+    return staged.withColumn(
+        "mean_outcome", dist.poisson_rate(F.col("outcome_line"), F.col("_pu"), rules.POISSON_MAX_RATE)
+    ).drop("_pu")
+
+
+def gamma_columns(df: DataFrame, scale_col: str) -> DataFrame:
+    """Adds shape, mean_outcome and prob_bonus of a gamma market (location 0).
+
+    Each result is its own projection: the shape is an iterative solve and
+    is referenced many times by the tail probability, so it must be computed
+    once rather than inlined.
+    """
+    scale = F.col(scale_col)
+    staged = with_fair_under(df)
+    shaped = staged.withColumn(
+        "shape", F.when(scale > 0, dist.gamma_shape(F.col("outcome_line") / scale, F.col("_pu")))
+    )
+    return shaped.withColumn("mean_outcome", F.col("shape") * scale).withColumn(
+        "prob_bonus", dist.gamma_q(F.col("shape"), F.lit(rules.GAMMA_BONUS_YARDS) / scale)
+    ).drop("_pu")
+
+
+def normal_columns(df: DataFrame, sigma_col: str) -> DataFrame:
+    """Adds mean_outcome = line - sigma * PhiInv(pu) and the chance of more than
+    300 yards, in separate projections for the same reason as the gamma."""
+    sigma = F.col(sigma_col)
+    staged = with_fair_under(df)
+    meaned = staged.withColumn(
+        "mean_outcome", F.when(sigma > 0, F.col("outcome_line") - sigma * dist.normal_quantile(F.col("_pu")))
+    )
+    return meaned.withColumn(
+        "prob_bonus", 1.0 - dist.normal_cdf((F.lit(rules.NORMAL_BONUS_YARDS) - F.col("mean_outcome")) / sigma)
+    ).drop("_pu")
+
+
 def route(rows: DataFrame) -> DataFrame:
     """Keep modelled markets and add model, weight and bonus_threshold.
 
@@ -54,31 +98,7 @@ def poisson_mean(board: DataFrame) -> DataFrame:
     """mean_outcome for the counting markets: the Poisson rate implied by the
     fair under at the line (closed form for lines below 1, capped at 50)."""
     rows = board.where(F.col("subcategory_name").isin(*POISSON_MARKETS))
-    pu = odds.fair_under(F.col("over_odds"), F.col("under_odds"))
-    out = _solve_distinct(
-        rows, PRICE, {"mean_outcome": dist.poisson_rate(F.col("outcome_line"), pu, rules.POISSON_MAX_RATE)}
-    )
-    return out.select(*BOARD_COLUMNS, "mean_outcome")
-
-
-def gamma_solution(line: F.Column, over: F.Column, under: F.Column, scale: F.Column) -> F.Column:
-    """struct(shape, mean_outcome, prob_bonus) of a gamma market with a scale."""
-    pu = odds.fair_under(over, under)
-    shape = dist.gamma_shape(line / scale, pu)
-    return F.struct(
-        shape.alias("shape"),
-        (shape * scale).alias("mean_outcome"),
-        dist.gamma_q(shape, F.lit(rules.GAMMA_BONUS_YARDS) / scale).alias("prob_bonus"),
-    )
-
-
-def _scaled_gamma(rows: DataFrame, scale_col: str) -> DataFrame:
-    keys = PRICE + [scale_col]
-    sol = gamma_solution(F.col("outcome_line"), F.col("over_odds"), F.col("under_odds"), F.col(scale_col))
-    valid = F.col(scale_col) > 0
-    return _solve_distinct(rows, keys, {"_g": F.when(valid, sol)}).select(
-        "*", "_g.shape", "_g.mean_outcome", "_g.prob_bonus"
-    ).drop("_g")
+    return _solve_distinct(rows, PRICE, poisson_columns).select(*BOARD_COLUMNS, "mean_outcome")
 
 
 def gamma_mean(board: DataFrame, scale: float = 25.0) -> DataFrame:
@@ -87,16 +107,8 @@ def gamma_mean(board: DataFrame, scale: float = 25.0) -> DataFrame:
     rows = board.where(F.col("subcategory_name").isin(*GAMMA_MARKETS)).withColumn(
         "_scale", F.lit(float(scale))
     )
-    return _scaled_gamma(rows, "_scale").select(*BOARD_COLUMNS, "shape", "mean_outcome", "prob_bonus")
-
-
-def normal_solution(line: F.Column, over: F.Column, under: F.Column, sigma: F.Column) -> F.Column:
-    """struct(mean_outcome, prob_bonus) of a normal market with a sigma."""
-    pu = odds.fair_under(over, under)
-    mean = line - sigma * dist.normal_quantile(pu)
-    bonus = 1.0 - dist.normal_cdf((F.lit(rules.NORMAL_BONUS_YARDS) - mean) / sigma)
-    ok = sigma > 0
-    return F.struct(F.when(ok, mean).alias("mean_outcome"), F.when(ok, bonus).alias("prob_bonus"))
+    solved = _solve_distinct(rows, PRICE + ["_scale"], lambda d: gamma_columns(d, "_scale"))
+    return solved.select(*BOARD_COLUMNS, "shape", "mean_outcome", "prob_bonus")
 
 
 def normal_mean(board: DataFrame, sigma: float | None) -> DataFrame:
@@ -105,10 +117,8 @@ def normal_mean(board: DataFrame, sigma: float | None) -> DataFrame:
     rows = board.where(F.col("subcategory_name").isin(*NORMAL_MARKETS)).withColumn(
         "sigma", F.lit(sigma).cast("double")
     )
-    sol = normal_solution(F.col("outcome_line"), F.col("over_odds"), F.col("under_odds"), F.col("sigma"))
-    return _solve_distinct(rows, PRICE + ["sigma"], {"_n": sol}).select(
-        *BOARD_COLUMNS, "sigma", "_n.mean_outcome", "_n.prob_bonus"
-    )
+    solved = _solve_distinct(rows, PRICE + ["sigma"], lambda d: normal_columns(d, "sigma"))
+    return solved.select(*BOARD_COLUMNS, "sigma", "mean_outcome", "prob_bonus")
 
 
 def juice_haircut(means: DataFrame, mean_col: str = "mean_outcome", out_col: str = "adjusted_mean") -> DataFrame:

@@ -211,28 +211,15 @@ def implied_outcomes(priced: DataFrame) -> DataFrame:
 
     Poisson rows get bonus 0.  Invalid inputs (NULL odds, line or parameter)
     give NULLs instead of failing.  Each model is solved once per distinct
-    (model, line, over, under, parameter).
+    (model, line, over, under, parameter), on its own rows only.
     """
-    line, over, under, par = (F.col(c) for c in ("outcome_line", "over_odds", "under_odds", "parameter"))
-    pu = odds.fair_under(over, under)
-    poisson = F.struct(
-        dist.poisson_rate(line, pu, rules.POISSON_MAX_RATE).alias("mean_outcome"), F.lit(0.0).alias("prob_bonus")
-    )
-    gamma = implied.gamma_solution(line, over, under, par)
-    normal = implied.normal_solution(line, over, under, par)
-    gamma_out = F.struct(gamma["mean_outcome"].alias("mean_outcome"), gamma["prob_bonus"].alias("prob_bonus"))
-    model = F.col("model")
-    solution = (
-        F.when(model == "poisson", poisson)
-        .when((model == "gamma") & (par > 0), gamma_out)
-        .when(model == "normal", normal)
-    )
     keys = ["model", "outcome_line", "over_odds", "under_odds", "parameter"]
-    solved = (
-        priced.select(*keys).distinct()
-        .select(*keys, solution.alias("_s"))
-        .select(*keys, "_s.mean_outcome", "_s.prob_bonus")
-    )
+    distinct = priced.select(*keys).distinct()
+    model = F.col("model")
+    poisson = implied.poisson_columns(distinct.where(model == "poisson")).withColumn("prob_bonus", F.lit(0.0))
+    gamma = implied.gamma_columns(distinct.where(model == "gamma"), "parameter").drop("shape")
+    normal = implied.normal_columns(distinct.where(model == "normal"), "parameter")
+    solved = poisson.unionByName(gamma).unionByName(normal)
     joined = priced.join(solved, [priced[k].eqNullSafe(solved[k]) for k in keys], "left")
     return joined.select(priced["*"], solved["mean_outcome"], solved["prob_bonus"])
 
