@@ -1,13 +1,9 @@
-"""Distribution functions and root finders as Spark column expressions.
+"""Closed-form special functions as Spark column expressions.
 
-Spark SQL has no gamma function, incomplete gamma or normal quantile, so they
-are built here from elementary built-ins.  Iterative parts (series, continued
-fractions, bisection) run inside ``aggregate`` over a fixed ``sequence``; a
-finished iteration becomes a no-op, so the work stays on the JVM and no
-Python worker is involved.
-
-Notation: P and Q are the regularized lower and upper incomplete gamma
-functions, Phi the standard normal CDF.
+Spark SQL has no log-gamma, digamma or trigamma, so they are built here from
+elementary built-ins and stay inside whole-stage code generation.  They serve
+the gamma likelihood fit, which evaluates them on per-group sums.  The
+iterative root finders of the pricing models are in :mod:`solvers`.
 """
 
 from __future__ import annotations
@@ -18,19 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LN_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
-SQRT_2PI = math.sqrt(2.0 * math.pi)
-_TINY = 1e-300
-_EPS = 1e-17
-
-# Iteration budgets.  Convergence is checked inside each loop, so unused
-# iterations cost one comparison.
-SERIES_TERMS = 200
-FRACTION_TERMS = 120
-BISECTION_STEPS = 64
-
-
-def _lit(v) -> Column:
-    return v if isinstance(v, Column) else F.lit(v)
 
 
 def _shift_terms(z: Column, fn) -> Column:
@@ -90,189 +73,6 @@ def trigamma(z: Column) -> Column:
     return asym + _shift_terms(z, lambda t: 1.0 / (t * t))
 
 
-def _lower_series(a: Column, x: Column) -> Column:
-    """P(a, x) by its power series; accurate for x < a + 1."""
-
-    def step(acc, k):
-        term = acc["t"] * x / (a + k.cast("double"))
-        return F.when(acc["t"] < _EPS * acc["s"], acc).otherwise(
-            F.struct(term.alias("t"), (acc["s"] + term).alias("s"))
-        )
-
-    init = F.struct(F.lit(1.0).alias("t"), F.lit(1.0).alias("s"))
-    total = F.aggregate(F.sequence(F.lit(1), F.lit(SERIES_TERMS)), init, step)["s"]
-    return F.exp(a * F.log(x) - x - lgamma(a + 1.0)) * total
-
-
-def _upper_fraction(a: Column, x: Column) -> Column:
-    """Q(a, x) by Lentz's continued fraction; accurate for x >= a + 1."""
-
-    def guard(v: Column) -> Column:
-        return F.when(F.abs(v) < _TINY, F.lit(_TINY)).otherwise(v)
-
-    def step(acc, i):
-        fi = i.cast("double")
-        an = -fi * (fi - a)
-        b = acc["b"] + 2.0
-        d = 1.0 / guard(an * acc["d"] + b)
-        c = guard(b + an / acc["c"])
-        delta = d * c
-        return F.when(F.abs(acc["delta"] - 1.0) < _EPS, acc).otherwise(
-            F.struct(
-                b.alias("b"), c.alias("c"), d.alias("d"), (acc["h"] * delta).alias("h"), delta.alias("delta")
-            )
-        )
-
-    b0 = x + 1.0 - a
-    init = F.struct(
-        b0.alias("b"),
-        F.lit(1.0 / _TINY).alias("c"),
-        (1.0 / b0).alias("d"),
-        (1.0 / b0).alias("h"),
-        F.lit(0.0).alias("delta"),
-    )
-    h = F.aggregate(F.sequence(F.lit(1), F.lit(FRACTION_TERMS)), init, step)["h"]
-    return F.exp(a * F.log(x) - x - lgamma(a)) * h
-
-
-def gamma_p(a: Column, x: Column) -> Column:
-    """Regularized lower incomplete gamma P(a, x) for a > 0."""
-    return (
-        F.when(x <= 0.0, F.lit(0.0))
-        .when(x < a + 1.0, _lower_series(a, x))
-        .otherwise(1.0 - _upper_fraction(a, x))
-    )
-
-
-def gamma_q(a: Column, x: Column) -> Column:
-    """Regularized upper incomplete gamma Q(a, x) for a > 0."""
-    return (
-        F.when(x <= 0.0, F.lit(1.0))
-        .when(x < a + 1.0, 1.0 - _lower_series(a, x))
-        .otherwise(_upper_fraction(a, x))
-    )
-
-
-def normal_cdf(z: Column) -> Column:
-    """Phi(z) = 1/2 + sign(z)/2 * P(1/2, z^2/2)."""
-    return 0.5 + 0.5 * F.signum(z) * gamma_p(F.lit(0.5), z * z / 2.0)
-
-
-def normal_pdf(z: Column) -> Column:
-    return F.exp(-0.5 * z * z) / SQRT_2PI
-
-
-# Rational approximation of the normal quantile (P. J. Acklam), relative error
-# about 1e-9 before refinement: numerator and denominator coefficients of the
-# central region (a, b) and of the tails (c, d), and the tail breakpoint.
-_ACKLAM_A = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
-             1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
-_ACKLAM_B = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
-             6.680131188771972e01, -1.328068155288572e01]
-_ACKLAM_C = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
-             -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
-_ACKLAM_D = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00,
-             3.754408661907416e00]
-_ACKLAM_LOW = 0.02425
-
-
-def _horner(coefs, x: Column) -> Column:
-    out = F.lit(coefs[0])
-    for c in coefs[1:]:
-        out = out * x + c
-    return out
-
-
-def _quantile_start(p: Column) -> Column:
-    q = p - 0.5
-    r = q * q
-    central = q * _horner(_ACKLAM_A, r) / (_horner(_ACKLAM_B, r) * r + 1.0)
-    ql = F.sqrt(-2.0 * F.log(p))
-    low = _horner(_ACKLAM_C, ql) / (_horner(_ACKLAM_D, ql) * ql + 1.0)
-    qu = F.sqrt(-2.0 * F.log(1.0 - p))
-    high = -_horner(_ACKLAM_C, qu) / (_horner(_ACKLAM_D, qu) * qu + 1.0)
-    return F.when(p < _ACKLAM_LOW, low).when(p > 1.0 - _ACKLAM_LOW, high).otherwise(central)
-
-
-def normal_quantile(p: Column) -> Column:
-    """Phi^-1(p) for 0 < p < 1; NULL outside.  Two Halley steps on the
-    rational start give full double precision."""
-
-    def halley(z: Column) -> Column:
-        e = normal_cdf(z) - p
-        u = e * SQRT_2PI * F.exp(0.5 * z * z)
-        return z - u / (1.0 + z * u / 2.0)
-
-    def refine(acc, _i):
-        return halley(acc)
-
-    start = _quantile_start(p)
-    z = F.aggregate(F.sequence(F.lit(1), F.lit(2)), start, refine)
-    return F.when((p > 0.0) & (p < 1.0), z)
-
-
-def bisect_decreasing(fn, target: Column, lo: Column, hi: Column, steps: int = BISECTION_STEPS) -> Column:
-    """The x in [lo, hi] with fn(x) = target for a decreasing ``fn``.
-
-    Returns ``hi`` when fn(hi) stays above the target and ``lo`` when fn(lo) is
-    already below it.  ``fn`` maps a Column to a Column and is evaluated once
-    per step.
-    """
-
-    def step(acc, _i):
-        mid = (acc["lo"] + acc["hi"]) / 2.0
-        return F.when(acc["hi"] - acc["lo"] <= 1e-15 * acc["hi"], acc).otherwise(
-            F.when(fn(mid) > target, F.struct(mid.alias("lo"), acc["hi"].alias("hi"))).otherwise(
-                F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
-            )
-        )
-
-    init = F.struct(lo.cast("double").alias("lo"), hi.cast("double").alias("hi"))
-    out = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)
-    return (out["lo"] + out["hi"]) / 2.0
-
-
-def poisson_cdf(n: Column, lam: Column) -> Column:
-    """P(N <= n) for N ~ Poisson(lam) and an integer n; 0 for n < 0."""
-
-    def step(acc, i):
-        term = acc["t"] * lam / i.cast("double")
-        return F.struct(term.alias("t"), (acc["s"] + term).alias("s"))
-
-    e = F.exp(-lam)
-    init = F.struct(e.alias("t"), e.alias("s"))
-    summed = F.aggregate(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), init, step)["s"]
-    return F.when(n < 0, F.lit(0.0)).when(n == 0, e).otherwise(summed)
-
-
-def poisson_rate(line: Column, p_under: Column, max_rate: float = 50.0) -> Column:
-    """The Poisson rate whose P(N <= floor(line)) equals ``p_under``.
-
-    A whole-number line counts a tie as under.  Lines in [0, 1) use the closed
-    form -ln(p_under); a target no rate below ``max_rate`` reaches gives
-    ``max_rate``.  NULL or out-of-range inputs give NULL.
-    """
-    n = F.floor(line).cast("int")
-    cap = F.lit(float(max_rate))
-    solved = F.when(poisson_cdf(n, cap) > p_under, cap).otherwise(
-        bisect_decreasing(lambda lam: poisson_cdf(n, lam), p_under, F.lit(0.0), cap)
-    )
-    valid = line.isNotNull() & (line >= 0.0) & (p_under > 0.0) & (p_under < 1.0)
-    return F.when(valid, F.when(line < 1.0, -F.log(p_under)).otherwise(solved))
-
-
-def gamma_shape(x: Column, p_under: Column) -> Column:
-    """The shape alpha with P(alpha, x) = p_under (location 0, x = line/scale).
-
-    P falls as alpha grows, so the root is bracketed by (0, hi] with ``hi``
-    sized from x.
-    """
-    hi = 2.0 * x + 10.0 * F.sqrt(x) + 50.0
-    solved = bisect_decreasing(lambda a: gamma_p(a, x), p_under, F.lit(0.0), hi)
-    valid = (x > 0.0) & (p_under > 0.0) & (p_under < 1.0)
-    return F.when(valid, solved)
-
-
 def round_half_even(x: Column, digits: int) -> Column:
     """Round to ``digits`` decimals, halves to even on the binary value (as
     NumPy does), with -0.0 normalized to 0.0."""

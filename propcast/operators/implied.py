@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from propcast import rules
 from propcast.functions import distributions as dist
-from propcast.functions import odds
+from propcast.functions import odds, solvers
 from propcast.schemas import BOARD_COLUMNS
 
 POISSON_MARKETS = [r[0] for r in rules.WEEKLY_MARKET_RULES if r[1] == "poisson"]
@@ -39,42 +39,37 @@ def with_fair_under(df: DataFrame, out: str = "_pu") -> DataFrame:
     return df.withColumn(out, odds.fair_under(F.col("over_odds"), F.col("under_odds")))
 
 
+def solve(df: DataFrame, model: F.Column, parameter: F.Column, threshold: F.Column) -> DataFrame:
+    """Adds shape, mean_outcome and prob_bonus from the model, line and odds.
+
+    The solver is a vectorised pandas UDF; its input is projected first so the
+    fair probability is computed once on the JVM side.
+    """
+    staged = with_fair_under(df).withColumn(
+        "_s", solvers.implied_struct(model, F.col("outcome_line"), F.col("_pu"), parameter, threshold,
+                                     rules.POISSON_MAX_RATE)
+    )
+    return staged.select(
+        *[c for c in df.columns], F.col("_s.shape"), F.col("_s.mean_outcome"), F.col("_s.prob_bonus")
+    )
+
+
 def poisson_columns(df: DataFrame) -> DataFrame:
     """Adds mean_outcome: the Poisson rate implied at outcome_line."""
-    staged = with_fair_under(df)
-    return staged.withColumn(
-        "mean_outcome", dist.poisson_rate(F.col("outcome_line"), F.col("_pu"), rules.POISSON_MAX_RATE)
-    ).drop("_pu")
+    null = F.lit(None).cast("double")
+    return solve(df, F.lit("poisson"), null, null).drop("shape", "prob_bonus")
 
 
 def gamma_columns(df: DataFrame, scale_col: str) -> DataFrame:
-    """Adds shape, mean_outcome and prob_bonus of a gamma market (location 0).
-
-    Each result is its own projection: the shape is an iterative solve and
-    is referenced many times by the tail probability, so it must be computed
-    once rather than inlined.
-    """
-    scale = F.col(scale_col)
-    staged = with_fair_under(df)
-    shaped = staged.withColumn(
-        "shape", F.when(scale > 0, dist.gamma_shape(F.col("outcome_line") / scale, F.col("_pu")))
-    )
-    return shaped.withColumn("mean_outcome", F.col("shape") * scale).withColumn(
-        "prob_bonus", dist.gamma_q(F.col("shape"), F.lit(rules.GAMMA_BONUS_YARDS) / scale)
-    ).drop("_pu")
+    """Adds shape, mean_outcome and the chance of more than 100 yards of a
+    gamma market with location 0 and the scale in ``scale_col``."""
+    return solve(df, F.lit("gamma"), F.col(scale_col), F.lit(rules.GAMMA_BONUS_YARDS))
 
 
 def normal_columns(df: DataFrame, sigma_col: str) -> DataFrame:
-    """Adds mean_outcome = line - sigma * PhiInv(pu) and the chance of more than
-    300 yards, in separate projections for the same reason as the gamma."""
-    sigma = F.col(sigma_col)
-    staged = with_fair_under(df)
-    meaned = staged.withColumn(
-        "mean_outcome", F.when(sigma > 0, F.col("outcome_line") - sigma * dist.normal_quantile(F.col("_pu")))
-    )
-    return meaned.withColumn(
-        "prob_bonus", 1.0 - dist.normal_cdf((F.lit(rules.NORMAL_BONUS_YARDS) - F.col("mean_outcome")) / sigma)
-    ).drop("_pu")
+    """Adds mean_outcome = line - sigma * PhiInv(pu) and the chance of more
+    than 300 yards."""
+    return solve(df, F.lit("normal"), F.col(sigma_col), F.lit(rules.NORMAL_BONUS_YARDS)).drop("shape")
 
 
 def route(rows: DataFrame) -> DataFrame:

@@ -100,10 +100,14 @@ def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_td_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anytime-touchdown points: Poisson mean at line 0.5, 11% haircut, 6 per TD."""
+    """Anytime-touchdown points: Poisson mean at line 0.5, 11% haircut, 6 per TD.
+
+    With a line below 1 the Poisson mean has the closed form -ln(pu), so this
+    job needs no solver and stays in whole-stage code generation.
+    """
     td = B.one_sided_market(B.latest_run_filter(_offers(spark, data_dir)))
     pu = odds.fair_under(F.col("over_odds"), F.col("under_odds"))
-    mean = dist.poisson_rate(F.lit(rules.TD_LINE), pu, rules.POISSON_MAX_RATE) * (1.0 - rules.TD_HAIRCUT)
+    mean = -F.log(pu) * (1.0 - rules.TD_HAIRCUT)
     return td.select("participant_name", "over_odds", "timestamp", mean.alias("td_mean")).withColumn(
         "td_points", dist.round_half_even(F.col("td_mean") * 6.0, 1)
     )
@@ -210,16 +214,18 @@ def implied_outcomes(priced: DataFrame) -> DataFrame:
     """mean_outcome and prob_bonus of every routed price, by its model.
 
     Poisson rows get bonus 0.  Invalid inputs (NULL odds, line or parameter)
-    give NULLs instead of failing.  Each model is solved once per distinct
-    (model, line, over, under, parameter), on its own rows only.
+    give NULLs instead of failing.  The solver runs once per distinct
+    (model, line, over, under, parameter, threshold); the distinct set is
+    bounded by the price grid, not by the number of rows, and is joined back
+    null-safely.
     """
-    keys = ["model", "outcome_line", "over_odds", "under_odds", "parameter"]
+    keys = ["model", "outcome_line", "over_odds", "under_odds", "parameter", "bonus_threshold"]
     distinct = priced.select(*keys).distinct()
-    model = F.col("model")
-    poisson = implied.poisson_columns(distinct.where(model == "poisson")).withColumn("prob_bonus", F.lit(0.0))
-    gamma = implied.gamma_columns(distinct.where(model == "gamma"), "parameter").drop("shape")
-    normal = implied.normal_columns(distinct.where(model == "normal"), "parameter")
-    solved = poisson.unionByName(gamma).unionByName(normal)
+    solved = implied.solve(distinct, F.col("model"), F.col("parameter"), F.col("bonus_threshold")).select(
+        *keys,
+        "mean_outcome",
+        F.when(F.col("model") == "poisson", F.lit(0.0)).otherwise(F.col("prob_bonus")).alias("prob_bonus"),
+    )
     joined = priced.join(solved, [priced[k].eqNullSafe(solved[k]) for k in keys], "left")
     return joined.select(priced["*"], solved["mean_outcome"], solved["prob_bonus"])
 
