@@ -36,4 +36,4 @@ def timestamp_to_stamp(ts: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``."""
-    return F.timestampdiff("SECOND", start, end)
+    return F.timestamp_diff("SECOND", start, end)
