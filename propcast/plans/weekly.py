@@ -332,6 +332,11 @@ def summary_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_pivot(spark, data_dir)
 
 
+def project(offers: DataFrame, aliases: DataFrame, roster: DataFrame, history: DataFrame) -> DataFrame:
+    """The per-player weekly projection of an offers table."""
+    return _summary(long_report_from(offers, aliases, roster, history))
+
+
 def weekly_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: per-player weekly projection with completeness."""
     return _summary(weekly_long_report(spark, data_dir))
