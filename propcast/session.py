@@ -60,6 +60,17 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty if it is missing)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from propcast.schemas import OFFERS_SCHEMA
+from propcast.session import child_dirs
 from propcast.sources import payloads as P
 
 LANDING_SCHEMA = "file_name string, feed string, landed_at timestamp_ntz, body string"
@@ -67,22 +68,18 @@ def stream_projection_refresh(spark: SparkSession, landing_path: str, table_path
     """After each ingested batch, recompute and publish the projection.
 
     ``project`` maps the whole offers table (a DataFrame) to the projection.
-    Both writes of a batch are keyed by its batch id and overwrite only that
-    folder (dynamic partition overwrite), so a replayed batch replaces its own
-    output and never duplicates rows.
+    Both writes of a batch go to a ``batch_id=<id>`` folder of their own and
+    overwrite only that folder, so a replayed batch replaces its own output
+    and never duplicates rows.
     """
     parsed = P.parse(landed(spark, landing_path, max_files_per_trigger))
     offers = P.offers_flatten(parsed.where("parsed"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(table_path)
+        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
         table = session.read.schema(OFFERS_SCHEMA).parquet(table_path)
-        project(table).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(publish_path)
+        project(table).write.mode("overwrite").parquet(f"{publish_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = offers.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -90,7 +87,9 @@ def stream_projection_refresh(spark: SparkSession, landing_path: str, table_path
 
 
 def latest_publication(spark: SparkSession, publish_path: str) -> DataFrame:
-    """The projection published by the newest batch."""
-    published = spark.read.parquet(publish_path)
-    newest = published.agg(F.max("batch_id")).first()[0]
-    return published.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    """The projection published by the newest batch (read from its folder, so
+    an empty publication still has its schema)."""
+    ids = [int(d.split("=", 1)[1]) for d in child_dirs(spark, publish_path) if d.startswith("batch_id=")]
+    if not ids:
+        raise ValueError(f"nothing has been published under {publish_path}")
+    return spark.read.parquet(f"{publish_path.rstrip('/')}/batch_id={max(ids)}")
