@@ -27,7 +27,7 @@ from pyspark.sql.functions import pandas_udf
 
 _LN_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
 _FPMIN = 1e-300
-_EPS = 1e-16
+_EPS = 1e-15  # a few ulps: a tighter test may never be met in double precision
 _MAX_TERMS = 2000
 BISECTION_STEPS = 100
 

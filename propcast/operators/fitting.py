@@ -122,26 +122,24 @@ def gamma_fit(sample: DataFrame) -> DataFrame:
         F.sum(F.col("c") * F.log(y)).alias("sum_ln_y"),
     )
     fits = _profile(sums)
-    best = fits.where(F.col("g").isNotNull() & F.col("loglik").isNotNull()).groupBy(*GROUP).agg(
-        F.max_by(F.struct("location", "shape", "scale", "loglik"), "loglik").alias("best")
-    )
-    zero = fits.where(F.col("g").isNull()).select(
-        *GROUP, F.col("shape").alias("shape_loc0"), F.col("scale").alias("scale_loc0")
+    # One pass over the (group, location) fits: the best grid location by
+    # likelihood, and the zero-location fit beside it.
+    on_grid = F.col("g").isNotNull() & F.col("loglik").isNotNull()
+    best = fits.groupBy(*GROUP).agg(
+        F.max_by(F.struct("location", "shape", "scale", "loglik"), F.when(on_grid, F.col("loglik"))).alias("best"),
+        F.max(F.when(F.col("g").isNull(), F.col("shape"))).alias("shape_loc0"),
+        F.max(F.when(F.col("g").isNull(), F.col("scale"))).alias("scale_loc0"),
     )
     ok = F.col("distinct_values") >= 2
-    return (
-        stats.join(best, GROUP, "left")
-        .join(zero, GROUP, "left")
-        .select(
-            *GROUP,
-            F.col("n").cast("bigint").alias("n"),
-            F.when(ok, F.col("best.shape")).alias("shape"),
-            F.when(ok, F.col("best.location")).alias("location"),
-            F.when(ok, F.col("best.scale")).alias("scale"),
-            F.when(ok, F.col("best.loglik")).alias("loglik"),
-            F.when(ok, F.col("shape_loc0")).alias("shape_loc0"),
-            F.when(ok, F.col("scale_loc0")).alias("scale_loc0"),
-        )
+    return stats.join(best, GROUP, "left").select(
+        *GROUP,
+        F.col("n").cast("bigint").alias("n"),
+        F.when(ok, F.col("best.shape")).alias("shape"),
+        F.when(ok, F.col("best.location")).alias("location"),
+        F.when(ok, F.col("best.scale")).alias("scale"),
+        F.when(ok, F.col("best.loglik")).alias("loglik"),
+        F.when(ok, F.col("shape_loc0")).alias("shape_loc0"),
+        F.when(ok, F.col("scale_loc0")).alias("scale_loc0"),
     )
 
 

@@ -239,7 +239,9 @@ def long_report_from(offers: DataFrame, aliases: DataFrame, roster: DataFrame, h
         row = fitting.normal_fit(history).first()
         sigma = None if row is None else row["sigma"]
     board = B.devig(B.market_board(offers, ordered=False))
-    positioned = board.join(players.player_positions(offers, aliases, roster), "participant_name", "left")
+    # Only names on the board need a position, so they are resolved from the
+    # board itself rather than from a second scan of the whole offers table.
+    positioned = board.join(players.player_positions(board, aliases, roster), "participant_name", "left")
     routed = implied.route(positioned)
     gamma_fits = fitting.gamma_fit(fitting.history_sample(history))
     priced = with_parameters(routed, gamma_fits, sigma)
