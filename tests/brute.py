@@ -13,9 +13,6 @@ import re
 
 import pandas as pd
 
-TEXT_NULL_TO_EMPTY = True
-
-
 def load(body):
     try:
         d = json.loads(body)
@@ -61,6 +58,11 @@ def iter_offers(doc):
                         yield c, d, o
 
 
+def text_or_empty(v):
+    """Missing or null text becomes ""."""
+    return "" if v is None else as_text(v)
+
+
 def ingest_rows(payloads: pd.DataFrame) -> pd.DataFrame:
     out = []
     for name, body in zip(payloads.file_name, payloads.body):
@@ -71,14 +73,15 @@ def ingest_rows(payloads: pd.DataFrame) -> pd.DataFrame:
         for c, d, o in iter_offers(doc):
             for oc in o.get("outcomes") or []:
                 for p in (oc or {}).get("participants") or []:
-                    e = lambda v: "" if v is None else as_text(v)
                     out.append((
-                        as_text(d.get("subcategoryId")), e(d.get("name")), e(o.get("label")),
-                        e(o.get("providerOfferId")), e(o.get("eventId")), e(o.get("eventGroupId")),
-                        e(o.get("playerNameIdentifier")), e(oc.get("label")), e(oc.get("oddsAmerican")),
+                        as_text(d.get("subcategoryId")), text_or_empty(d.get("name")),
+                        text_or_empty(o.get("label")), text_or_empty(o.get("providerOfferId")),
+                        text_or_empty(o.get("eventId")), text_or_empty(o.get("eventGroupId")),
+                        text_or_empty(o.get("playerNameIdentifier")), text_or_empty(oc.get("label")),
+                        text_or_empty(oc.get("oddsAmerican")),
                         None if oc.get("oddsDecimal") is None else float(oc["oddsDecimal"]),
                         None if oc.get("line") is None else float(oc["line"]),
-                        as_text(p.get("id")), e(p.get("name")), e(p.get("type")), ts,
+                        as_text(p.get("id")), text_or_empty(p.get("name")), text_or_empty(p.get("type")), ts,
                     ))
     cols = ["subcategory_subcategoryId", "subcategory_name", "offer_label", "offer_providerOfferId",
             "offer_eventId", "offer_eventGroupId", "offer_playerNameIdentifier", "outcome_label",

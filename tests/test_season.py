@@ -25,6 +25,11 @@ def odds(t):
     return int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
 
 
+def decimal_odds(o):
+    """Decimal odds of an American price."""
+    return 1 + o / 100 if o > 0 else 1 + 100 / abs(o)
+
+
 def expected_means(payloads):
     newest = {}
     for f, name, body in zip(payloads.feed, payloads.file_name, payloads.body):
@@ -61,8 +66,7 @@ def expected_means(payloads):
         if None in (line, o, u) or 0 in (o, u):
             out[(name, market)] = None
             continue
-        d = lambda x: 1 + x / 100 if x > 0 else 1 + 100 / abs(x)
-        pu = (1 / d(u)) / (1 / d(o) + 1 / d(u))
+        pu = (1 / decimal_odds(u)) / (1 / decimal_odds(o) + 1 / decimal_odds(u))
         if market in POISSON:
             m = S.poisson_rate(np.array([line]), np.array([pu]), 50.0)[0]
         else:

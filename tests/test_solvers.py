@@ -8,9 +8,13 @@ import pytest
 from propcast.functions import solvers as S
 
 
+def decimal_odds(o):
+    """Decimal odds of an American price."""
+    return 1 + o / 100 if o > 0 else 1 + 100 / abs(o)
+
+
 def fair_under(over, under):
-    d = lambda o: 1 + o / 100 if o > 0 else 1 + 100 / abs(o)
-    a, b = 1 / d(over), 1 / d(under)
+    a, b = 1 / decimal_odds(over), 1 / decimal_odds(under)
     return b / (a + b)
 
 
