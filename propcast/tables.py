@@ -1,10 +1,31 @@
-"""Loading the stored tables a job reads."""
+"""Loading the stored tables a job reads, and SQL over them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+TABLES = [
+    "price_offers", "snapshot_payloads", "object_manifest", "roster", "player_weekly",
+    "name_aliases", "participant_updates", "feed_catalog",
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Expose stored tables as temporary views under their own names."""
+    registered = []
+    for name in names or TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str, args: dict | None = None) -> DataFrame:
+    """Run SQL text over the stored tables, with named parameters (``:name``)
+    bound by Spark rather than pasted into the text."""
+    register_views(spark, data_dir)
+    return spark.sql(text, args=args or None)

@@ -45,3 +45,15 @@ def test_csv_ingest_runs_once(spark):
     assert not storage.csv_table_ingest(spark, f"{root}/csv", f"{root}/t", schema=df.schema)
     back = spark.read.parquet(f"{root}/t")
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_sql_over_stored_tables(spark):
+    from propcast.tables import sql_query
+
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    data_dir = os.path.join(root, "sf0.01")
+    n = sql_query(spark, data_dir, "SELECT count(*) FROM roster WHERE position = :pos", {"pos": "QB"}).first()[0]
+    expected = spark.read.parquet(f"{data_dir}/roster.parquet").where("position = 'QB'").count()
+    assert n == expected
