@@ -354,7 +354,8 @@ def optimizer_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_weekly_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the long report, the player summary and the optimizer export as
-    headered CSV folders under ``out_dir``; returns their paths.
+    headered CSV folders under ``out_dir`` (which must not hold them yet);
+    returns their paths.
 
     The long report is written first and read back, so the two smaller
     reports are computed from the stored copy instead of recomputing the
@@ -362,12 +363,12 @@ def write_weekly_reports(spark: SparkSession, data_dir: str, out_dir: str) -> di
     """
     out = out_dir.rstrip("/")
     paths = {"long": f"{out}/long", "summary": f"{out}/summary", "export": f"{out}/export"}
-    weekly_long_report(spark, data_dir).write.mode("overwrite").parquet(f"{out}/_long_parquet")
-    long = spark.read.parquet(f"{out}/_long_parquet")
-    long.write.mode("overwrite").csv(paths["long"], header=True)
+    weekly_long_report(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/long_parquet")
+    long = spark.read.parquet(f"{out}/long_parquet")
+    long.write.mode("errorifexists").csv(paths["long"], header=True)
     summary = _summary(long)
-    summary.write.mode("overwrite").csv(paths["summary"], header=True)
+    summary.write.mode("errorifexists").csv(paths["summary"], header=True)
     summary.where("is_complete").select(
         F.col("resolved_name").alias("Name"), F.col("fpts").alias("Projection")
-    ).write.mode("overwrite").csv(paths["export"], header=True)
+    ).write.mode("errorifexists").csv(paths["export"], header=True)
     return paths

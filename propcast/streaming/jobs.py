@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from propcast.schemas import OFFERS_SCHEMA
-from propcast.session import child_dirs
+from propcast.session import child_dirs, path_exists
 from propcast.sources import payloads as P
 
 LANDING_SCHEMA = "file_name string, feed string, landed_at timestamp_ntz, body string"
@@ -68,18 +68,25 @@ def stream_projection_refresh(spark: SparkSession, landing_path: str, table_path
     """After each ingested batch, recompute and publish the projection.
 
     ``project`` maps the whole offers table (a DataFrame) to the projection.
-    Both writes of a batch go to a ``batch_id=<id>`` folder of their own and
-    overwrite only that folder, so a replayed batch replaces its own output
-    and never duplicates rows.
+    Both writes of a batch go to a ``batch_id=<id>`` folder of their own.  A
+    replayed batch whose publication finished is skipped, and an unfinished
+    attempt is replaced in its own folder only, so rows are never duplicated.
     """
     parsed = P.parse(landed(spark, landing_path, max_files_per_trigger))
     offers = P.offers_flatten(parsed.where("parsed"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
+        offers_dir = f"{table_path.rstrip('/')}/batch_id={batch_id}"
+        publish_dir = f"{publish_path.rstrip('/')}/batch_id={batch_id}"
+        # A batch whose publication completed is not redone when the stream
+        # replays it; an unfinished attempt of this job is replaced.
+        if path_exists(session, f"{publish_dir}/_SUCCESS"):
+            return
+        if not path_exists(session, f"{offers_dir}/_SUCCESS"):
+            batch.write.mode("overwrite").parquet(offers_dir)
         table = session.read.schema(OFFERS_SCHEMA).parquet(table_path)
-        project(table).write.mode("overwrite").parquet(f"{publish_path.rstrip('/')}/batch_id={batch_id}")
+        project(table).write.mode("overwrite").parquet(publish_dir)
 
     writer = offers.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -48,3 +48,12 @@ def test_touchdown_rows_use_the_closed_form(spark, data_dir):
         mean = -math.log(r.fair_under) * 0.89
         assert r.mean_outcome == pytest.approx(mean, rel=1e-9)
         assert r.fpts == pytest.approx(round(mean * 6, 1), abs=0.051)
+
+
+def test_written_reports(spark, data_dir):
+    from propcast.session import fresh_dir
+
+    paths = weekly.write_weekly_reports(spark, data_dir, fresh_dir(spark, "weekly-reports"))
+    export = spark.read.option("header", "true").csv(paths["export"]).toPandas()
+    expected = weekly.optimizer_export(spark, data_dir).toPandas()
+    assert sorted(export.Name) == sorted(expected.Name)
