@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from propcast.llm.texts import cut_texts, gather
+from propcast.llm.texts import cut_texts, gather, in_slices
 
 MARKER = "\u2581"
 
@@ -66,6 +66,10 @@ class PartEncoder:
         ids, lengths = gather(np.fromiter((i for part in table for i in part), np.int32, starts[-1]), starts, codes)
         return ids, np.concatenate([[0], np.cumsum(lengths)])[parts.bounds]
 
+    def encode_lists(self, texts: pa.Array) -> pa.Array:
+        ids, offsets = self.encode(texts)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+
 
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids of a text, as the library's ``encode`` gives them, without begin or end ids.
@@ -78,8 +82,7 @@ def encode(text: Column, model: bytes) -> Column:
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PartEncoder(model)
         for texts in batches:
-            ids, offsets = encoder.encode(texts)
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+            yield in_slices(encoder.encode_lists, texts)
 
     return piece_ids(text)
 
@@ -100,7 +103,7 @@ class PieceDecoder:
         self.starts = np.concatenate([[0], np.cumsum([len(p) for p in plain])]).astype(np.int64)
         self.data = np.frombuffer(b"".join(plain), np.uint8)
 
-    def decode(self, rows: pa.ListArray) -> list[str]:
+    def decode(self, rows: pa.ListArray) -> pa.Array:
         ids, lengths = rows.flatten().to_numpy(zero_copy_only=False), pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
         data, sizes = gather(self.data, self.starts, ids.astype(np.int64))
         row_ends = np.concatenate([[0], np.cumsum(lengths)])
@@ -116,7 +119,7 @@ class PieceDecoder:
                 out.append(text[1:] if self.strips and text[:1] == " " else text)
             except ValueError:
                 out.append(self.model.decode(ids[row_ends[k] : row_ends[k + 1]].tolist()))
-        return out
+        return pa.array(out, pa.string())
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -126,20 +129,37 @@ def decode(ids: Column, model: bytes) -> Column:
     def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = PieceDecoder(model)
         for rows in batches:
-            yield pa.array(decoder.decode(rows), pa.string())
+            yield in_slices(decoder.decode, rows)
 
     return piece_text(ids)
 
 
+def round_trip(text: Column, model: bytes) -> Column:
+    """``ids`` as :func:`encode` and ``decoded`` as :func:`decode` of these ids give them, in one pass."""
+
+    @arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = PartEncoder(model), PieceDecoder(model)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.encode_lists(texts)
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        for texts in batches:
+            yield in_slices(there_and_back, texts)
+
+    return both(text)
+
+
 def with_digests(docs: DataFrame, key: str, text: str, model: bytes) -> DataFrame:
     """Per document its number of ids and digests of the ids and of the text decoded from them.
 
     The ids' digest covers their decimal form joined by commas.
     """
-    coded = docs.select(F.col(key), encode(F.col(text), model).alias("ids"))
+    coded = docs.select(F.col(key), round_trip(F.col(text), model).alias("both"))
     return coded.select(
         key,
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("both.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("both.decoded"), 256).alias("decoded_sha256"),
     )

@@ -5,8 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from propcast.llm import licenses, mixing, pieces
+from propcast.llm import fingerprints, licenses, mixing, pieces, quality, toxicity
+from propcast.llm.labelled import labelled_sample
+from propcast.llm.texts import fold
+
+#: Labelled documents that each classifier learns from.
+QUALITY_ROWS = 6_000
+TOXICITY_ROWS = 20_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -18,6 +25,34 @@ def piece_model(folder: str | None = None) -> bytes:
     return pieces.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of four folds in five."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    weights = quality.fit(labelled_sample(docs, labels, "quality", ~held_out, QUALITY_ROWS))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, compared with a half-replaced version and with the next document."""
+    pairs = fingerprints.with_next_text(read(spark, data_dir, "documents"), "doc_id", "text")
+    return pairs.select("doc_id", fingerprints.compare_edited(F.col("text"), F.col("next_text")).alias("f")).select("doc_id", "f.*")
+
+
+def toxicity_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
+    """The toxicity grammar's weights, learned from the labels of two folds in three."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return toxicity.fit(labelled_sample(docs, labels, "toxic", fold(F.col("doc_id"), 3) != 1, TOXICITY_ROWS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    score = toxicity.score(F.col("text"), toxicity_lexicon(spark, data_dir))
+    scored = read(spark, data_dir, "documents").select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     return mixing.mix(read(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")

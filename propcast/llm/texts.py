@@ -6,6 +6,7 @@ whole column at once, instead of on Python strings, keeps that cheap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_BLOCK = 1 << 19
+_BLOCK = 1 << 18
+SLICE = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -63,6 +65,19 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def in_slices(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply a function to neighbouring rows of at most SLICE bytes at a time and join the results.
+
+    The arrays made from a text take many times its size; slices keep a task's
+    memory the same however many and long the texts of a batch are.  Only a
+    single longer text makes a larger slice.
+    """
+    sizes = sum(pc.fill_null(pc.binary_length(c) if not pa.types.is_list(c.type) else pc.list_value_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    number = np.cumsum(sizes) // SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(sizes)]
+    return pa.concat_arrays([function(*(c.slice(a, b - a) for c in columns)) for a, b in zip(cuts[:-1], cuts[1:])])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Hash of the bytes of each span; ``codes`` gives the value of each byte.
 
