@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm import fingerprints, licenses, mixing, pieces, quality, toxicity
+from propcast.llm import fingerprints, licenses, mixing, near_duplicates, pieces, quality, toxicity
 from propcast.llm.labelled import labelled_sample
 from propcast.llm.texts import fold
 
@@ -63,6 +63,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, data_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose word pairs agree to 80 percent; one of each group is kept."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle=2, share=0.8)
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece counts of all documents, with digests of their ids and of the text decoded again."""
     return pieces.with_digests(read(spark, data_dir, "documents"), "doc_id", "text", piece_model())
