@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm import fingerprints, licenses, mixing, near_duplicates, pieces, quality, toxicity
+from propcast.llm import fingerprints, licenses, mixing, near_duplicates, pieces, quality, toxicity, vector_search
 from propcast.llm.labelled import labelled_sample
 from propcast.llm.texts import fold
 
@@ -68,6 +68,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle=2, share=0.8)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner products for every 20th embedding."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("v"))
+    return vector_search.top_k(vectors, "vec_id", "v", F.col("vec_id") % 20 == 0, 20)
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece counts of all documents, with digests of their ids and of the text decoded again."""
     return pieces.with_digests(read(spark, data_dir, "documents"), "doc_id", "text", piece_model())
