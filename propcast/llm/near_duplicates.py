@@ -7,10 +7,10 @@ each class is listed only under its rarest values, which keeps frequent word pai
 out.  Estimates from the union of two sketches drop most of the pairs, and exact
 Jaccard similarity on the full sets confirms the rest.
 
-Long lists come from large groups of near copies.  There every class is first
-compared with a few others, and then only classes that did not join the list's
-main group are compared with all the rest, in blocks.  No link is missed by that,
-since links inside a group change nothing.
+In each list every class is first compared with a few others, which joins most
+near copies to groups.  After that only pairs of a list that lie in different
+groups are compared, for long lists in blocks.  No group is missed by that, since
+further links inside a group change nothing.
 """
 
 from __future__ import annotations
@@ -33,10 +33,10 @@ SKETCH = 32
 #: similarity of 0.8 differ in 6.4 of 32 values on average, and in 14 or more
 #: once in several thousand pairs; such pairs still meet unless all 14 come first.
 LISTED = 14
-#: Lists up to this length give all their pairs.
+#: Classes of a list with which its others are compared first.
+HUBS = 2
+#: Lists up to this length give pairs by a join, longer ones in blocks.
 SHORT_LIST = 40
-#: Classes with which each class of a longer list is compared first.
-HUBS = 3
 #: Rows of a block when the rest of a long list is compared.
 BLOCK = 1000
 #: Most keys that are sent to all executors to pick out rows (8 bytes each).
@@ -101,18 +101,22 @@ def _similar_sizes(a: Column, b: Column, share: float) -> Column:
     return F.least(a, b) >= F.greatest(a, b) * (share - 1e-9)
 
 
+def _ordered(pairs: DataFrame, share: float) -> DataFrame:
+    alike = (F.col("id") != F.col("other")) & _similar_sizes(F.col("n"), F.col("m"), share)
+    return pairs.where(alike).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def first_pairs(lists: DataFrame, share: float) -> DataFrame:
-    """All pairs of short lists, and each entry of a long list with a few others of it."""
-    short = lists.where(F.col("listed") <= SHORT_LIST)
-    left, right = short.select("value", "id", "n"), short.select("value", F.col("id").alias("other"), F.col("n").alias("m"))
-    every = left.join(right, "value").where("id < other")
-    long_lists = lists.where(F.col("listed") > SHORT_LIST)
-    spread = F.struct(F.xxhash64("id").alias("order"), "id", "n")
-    third = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(HUBS))
-    hubs = long_lists.withColumn("third", third).groupBy("value", "third").agg(F.min(spread).alias("hub"))
-    starred = long_lists.join(hubs, "value").select("value", "id", "n", F.col("hub.id").alias("other"), F.col("hub.n").alias("m"))
-    pairs = every.unionByName(starred).where((F.col("id") != F.col("other")) & _similar_sizes(F.col("n"), F.col("m"), share))
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    """Each entry of a list with the HUBS entries that come first in a random order of all classes."""
+    first = F.min(F.struct(F.xxhash64("id").alias("order"), F.col("id").alias("other"), F.col("n").alias("m")))
+    hubs = lists.groupBy("value", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(HUBS)).alias("draw")).agg(first.alias("hub"))
+    return _ordered(lists.join(hubs.select("value", "hub.other", "hub.m"), "value"), share)
+
+
+def short_list_pairs(members: DataFrame, share: float) -> DataFrame:
+    """Pairs of short lists whose classes are in different groups."""
+    short = members.where(F.col("listed") <= SHORT_LIST).select("value", "id", "n", "component")
+    return _ordered(short.join(short.toDF("value", "other", "m", "group"), "value").where("id < other and component != group"), share)
 
 
 def estimated(a: Column, b: Column) -> Column:
@@ -141,10 +145,12 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, share: floa
     return near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(common * 100 >= total * percent).select("a", "b")
 
 
-def rest_pairs(lists: DataFrame, classes: DataFrame, groups: DataFrame, share: float) -> DataFrame:
-    """Pairs of long lists that could still join two groups, as far as their sketches allow."""
-    members = lists.where(F.col("listed") > SHORT_LIST).join(groups.toDF("id", "component"), "id", "left")
-    members = members.withColumn("component", F.coalesce("component", "id"))
+def long_list_pairs(members: DataFrame, classes: DataFrame, share: float) -> DataFrame:
+    """Pairs of long lists whose classes are in different groups, as far as their sketches allow.
+
+    Classes outside a list's main group are compared with all others of the list.
+    """
+    members = members.where(F.col("listed") > SHORT_LIST)
     main = members.groupBy("value", "component").agg(F.count("*").alias("size")).groupBy("value")
     main = main.agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
     members = members.join(main, "value").join(classes.select("id", "values"), "id")
@@ -195,12 +201,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     chosen = F.broadcast(listed) if listed.count() <= SENT_KEYS else listed
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(chosen, "id", "left_semi")
     sets = kept(texts.select("id", full_set(F.col("text"), shingle).alias("set")))
-    links = kept(confirmed(first_pairs(lists, share), classes, sets, share))
-    groups = connected(links)
-    more = kept(confirmed(rest_pairs(lists, classes, groups, share), classes, sets, share))
-    if more.take(1):
-        groups = connected(links.union(more))
-    groups = groups.toDF("first", "component")
+    links = confirmed(first_pairs(lists, share), classes, sets, share)
+    groups = kept(connected(links).toDF("id", "component"))
+    members = kept(lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    apart = short_list_pairs(members, share).union(long_list_pairs(members, classes, share)).distinct()
+    of = members.select("id", "component").distinct()
+    more = confirmed(apart, classes, sets, share).join(of.toDF("a", "group_a"), "a").join(of.toDF("b", "group_b"), "b")
+    wider = connected(more.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))).toDF("component", "wider")
+    groups = of.join(wider, "component", "left").select(F.col("id").alias("first"), F.coalesce("wider", "component").alias("component"))
     return (
         described.join(copies, "digest", "left")
         .join(groups, "first", "left")

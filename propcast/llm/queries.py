@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm import fingerprints, licenses, mixing, near_duplicates, pieces, quality, toxicity, vector_search
+from propcast.llm import fingerprints, language_model, licenses, mixing, near_duplicates, pieces, quality, toxicity, vector_search
 from propcast.llm.labelled import labelled_sample
 from propcast.llm.texts import fold
 
 #: Labelled documents that each classifier learns from.
 QUALITY_ROWS = 6_000
 TOXICITY_ROWS = 20_000
+#: Documents from which the attention model's weights are learned; word counts come from all.
+ATTENTION_ROWS = 1_500
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,6 +27,16 @@ def piece_model(folder: str | None = None) -> bytes:
     return pieces.read_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a language model learned from six folds in seven."""
+    docs, model = read(spark, data_dir, "documents"), piece_model()
+    held_out = fold(F.col("doc_id"), 7) == 2
+    chosen = docs.where(~held_out).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ATTENTION_ROWS)
+    sample = docs.join(F.broadcast(chosen), "doc_id").select("text")
+    scored = language_model.score_texts(docs, ~held_out, *language_model.fit(sample, model), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from the labels of four folds in five."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
