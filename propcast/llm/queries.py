@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm import fingerprints, language_model, licenses, mixing, near_duplicates, pieces, quality, toxicity, vector_search
+from propcast.llm import fingerprints, language_model, licenses, mixing, near_duplicates, passages, pieces, quality, toxicity, vector_search
 from propcast.llm.labelled import labelled_sample
 from propcast.llm.texts import fold
 
@@ -80,6 +80,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), shingle=2, share=0.8)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too."""
+    return passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner products for every 20th embedding."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("v"))
