@@ -16,7 +16,7 @@ def filename_stamp(name: Column) -> Column:
 def stamp_to_timestamp(stamp: Column) -> Column:
     """14-digit stamp -> TIMESTAMP_NTZ in whole seconds; NULL if not a valid
     date and time.  Built from its fields, so no session time zone is involved."""
-    ok = stamp.rlike(r"^[0-9]{14}$")
+    ok = stamp.rlike(r"^[0-9]{12}[0-5][0-9]$")
 
     def part(start: int, length: int) -> Column:
         return F.substring(stamp, start, length).cast("int")
@@ -29,11 +29,6 @@ def stamp_to_timestamp(stamp: Column) -> Column:
     )
 
 
-def timestamp_to_stamp(ts: Column) -> Column:
-    """TIMESTAMP_NTZ -> 14-digit stamp text."""
-    return F.date_format(ts, STAMP_FORMAT)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return F.timestamp_diff("SECOND", start, end)

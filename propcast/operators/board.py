@@ -159,6 +159,41 @@ def market_board(offers: DataFrame, minutes: int = rules.LATEST_RUN_MINUTES,
     return board
 
 
+def current_price(latest: DataFrame) -> DataFrame:
+    """One usable price per player and market of the latest run.
+
+    An over with an under of the same line and stamp comes first, then the newest
+    over, the newest under, the smallest line and the greatest odds.  Prices
+    without a line or with missing or zero odds are not usable.  The choice is made
+    by aggregates alone; overs and unders are never joined.
+    """
+    usable = F.col("odds").isNotNull() & (F.col("odds") != 0) & (F.col("participant_name") != "")
+    keys = ["participant_name", "subcategory_name"]
+    at = market_side_filter(latest).where(usable).groupBy(*keys, "outcome_line", "timestamp").agg(
+        F.max(F.when(F.col("outcome_label") == "Over", F.col("odds"))).alias("over_odds"),
+        F.max(F.when(F.col("outcome_label") == "Under", F.col("odds"))).alias("under_odds"),
+    )
+    lined = F.col("outcome_line").isNotNull()
+    has_over, has_under = F.col("over_odds").isNotNull() & lined, F.col("under_odds").isNotNull()
+    over = F.struct("timestamp", (-F.col("outcome_line")).alias("low"), "over_odds")
+    best = at.groupBy(*keys).agg(
+        F.max(F.when(has_over & has_under, F.struct(over.alias("over"), F.col("under_odds")))).alias("together"),
+        F.max(F.when(has_over, over)).alias("over"),
+        F.max(F.when(has_under, F.struct("timestamp", "under_odds"))).alias("under"),
+    )
+    chosen = F.coalesce("together", F.when(F.col("over").isNotNull() & F.col("under").isNotNull(), F.struct("over", F.col("under.under_odds"))))
+    touchdowns = one_sided_market(latest).where((F.col("over_odds") != 0) & (F.col("participant_name") != ""))
+    touchdowns = touchdowns.groupBy(*keys).agg(F.max(F.struct(over.alias("over"), F.col("under_odds"))).alias("price"))
+    prices = best.select(*keys, chosen.alias("price")).where("price is not null").unionByName(touchdowns)
+    return prices.select(
+        *keys,
+        (-F.col("price.over.low")).alias("outcome_line"),
+        F.col("price.over.over_odds").alias("over_odds"),
+        F.col("price.under_odds").alias("under_odds"),
+        F.col("price.over.timestamp").alias("timestamp"),
+    ).select(*BOARD_COLUMNS)
+
+
 def devig(board: DataFrame) -> DataFrame:
     """Adds fair_over, fair_under and vig to each board pair."""
     fair = odds.fair_probabilities(F.col("over_odds"), F.col("under_odds"))

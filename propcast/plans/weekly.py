@@ -231,14 +231,14 @@ def implied_outcomes(priced: DataFrame) -> DataFrame:
 
 
 def long_report_from(offers: DataFrame, aliases: DataFrame, roster: DataFrame, history: DataFrame,
-                     sigma: float | None = None) -> DataFrame:
-    """One row per board pair of a modelled market: odds, fair probabilities,
+                     sigma: float | None = None, board: DataFrame | None = None) -> DataFrame:
+    """One row per price of a modelled market (of ``board``, else of the whole board): odds, fair probabilities,
     vig, resolved player and position, model parameter, implied mean (after the
     touchdown haircut), bonus chance and points."""
     if sigma is None:
         row = fitting.normal_fit(history).first()
         sigma = None if row is None else row["sigma"]
-    board = B.devig(B.market_board(offers, ordered=False))
+    board = B.devig(B.market_board(offers, ordered=False) if board is None else board)
     # Only names on the board need a position, so they are resolved from the
     # board itself rather than from a second scan of the whole offers table.
     positioned = board.join(players.player_positions(board, aliases, roster), "participant_name", "left")
@@ -267,7 +267,7 @@ def _summary(long: DataFrame) -> DataFrame:
         slug = market_slug(m)
         cells.append(F.sum(F.when(market == m, F.col("mean_outcome"))).alias(f"mean_{slug}"))
         cells.append(F.sum(F.when(market == m, F.col("prob_bonus"))).alias(f"prob_bonus_{slug}"))
-    have = F.collect_set(F.when(F.col("over_odds").isNotNull() & F.col("under_odds").isNotNull(), market))
+    have = F.collect_set(F.when(F.col("mean_outcome").isNotNull(), market))
     grouped = positioned.groupBy("resolved_name", "position").agg(
         *cells,
         F.sum("fpts").alias("_fpts"),
@@ -335,13 +335,23 @@ def summary_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project(offers: DataFrame, aliases: DataFrame, roster: DataFrame, history: DataFrame) -> DataFrame:
-    """The per-player weekly projection of an offers table."""
-    return _summary(long_report_from(offers, aliases, roster, history))
+    """The per-player weekly projection of an offers table.
+
+    Every player and market counts once, with its current price, so alternate
+    lines and repeated polls do not add up.
+    """
+    prices = B.current_price(B.latest_run_filter(offers))
+    return _summary(long_report_from(offers, aliases, roster, history, board=prices))
+
+
+def current_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one price per player and market that the projection uses."""
+    return B.current_price(B.latest_run_filter(_offers(spark, data_dir)))
 
 
 def weekly_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: per-player weekly projection with completeness."""
-    return _summary(weekly_long_report(spark, data_dir))
+    return project(*_inputs(spark, data_dir))
 
 
 def optimizer_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,16 +367,13 @@ def write_weekly_reports(spark: SparkSession, data_dir: str, out_dir: str) -> di
     headered CSV folders under ``out_dir`` (which must not hold them yet);
     returns their paths.
 
-    The long report is written first and read back, so the two smaller
-    reports are computed from the stored copy instead of recomputing the
-    board and the solvers.
+    The summary is written first and read back for the export.
     """
     out = out_dir.rstrip("/")
     paths = {"long": f"{out}/long", "summary": f"{out}/summary", "export": f"{out}/export"}
-    weekly_long_report(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/long_parquet")
-    long = spark.read.parquet(f"{out}/long_parquet")
-    long.write.mode("errorifexists").csv(paths["long"], header=True)
-    summary = _summary(long)
+    weekly_long_report(spark, data_dir).write.mode("errorifexists").csv(paths["long"], header=True)
+    weekly_projection(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/summary_parquet")
+    summary = spark.read.parquet(f"{out}/summary_parquet")
     summary.write.mode("errorifexists").csv(paths["summary"], header=True)
     summary.where("is_complete").select(
         F.col("resolved_name").alias("Name"), F.col("fpts").alias("Projection")

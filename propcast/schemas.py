@@ -38,12 +38,12 @@ BOARD_COLUMNS = [
 
 _PARTICIPANT = "struct<id string, name string, type string>"
 _OUTCOME = (
-    "struct<label string, oddsAmerican string, oddsDecimal double, line double, "
+    "struct<label string, oddsAmerican string, oddsDecimal string, line string, "
     f"participants array<{_PARTICIPANT}>>"
 )
 _OFFER = (
     "struct<label string, providerOfferId string, eventId string, eventGroupId string, "
-    f"playerNameIdentifier string, outcomes array<{_OUTCOME}>>"
+    f"playerNameIdentifier string, tags string, outcomes array<{_OUTCOME}>>"
 )
 _DESCRIPTOR = (
     "struct<subcategoryId string, name string, "
@@ -55,11 +55,12 @@ _CATEGORY = (
 _TEAM = "struct<teamId string, name string>"
 _EVENT = (
     f"struct<eventId string, name string, startDate string, team1 {_TEAM}, team2 {_TEAM}, "
-    "eventStatus struct<state string, minute int, second int, isClockRunning boolean>>"
+    "eventStatus struct<state string, minute string, second string, isClockRunning string>>"
 )
 
-# Declared shape of one sportsbook response.  Ids are text: a JSON number in a
-# text field is read as its decimal text.
+# Declared shape of one sportsbook response.  Every single value is text: a JSON
+# number or boolean in a text field is read as its own text, so a feed that
+# changes a field's type loses nothing.  Numbers are cast where they are used.
 PAYLOAD_DDL = (
     "eventGroup struct<eventGroupId string, name string, "
     f"events array<{_EVENT}>, offerCategories array<{_CATEGORY}>>"

@@ -22,22 +22,20 @@ from propcast.functions import odds
 from propcast.functions.stamps import filename_stamp, stamp_to_timestamp
 from propcast.schemas import OFFERS_COLUMNS, PAYLOAD_DDL
 
-CORRUPT = "_corrupt_record"
 SEASON_PREFIX = "season-"
 
 
 def parse(payloads: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed body) and ``parsed`` (whether it is usable).
 
-    Fields whose JSON type disagrees with the declared one are read as text
-    where text is declared (numbers become their decimal text) and do not
-    make the file corrupt.
+    A body is usable if it is a JSON object whose eventGroup is an object.
+    Fields of an unexpected type do not make it corrupt.  The one-element
+    explode keeps later filters on ``parsed`` from parsing the body again.
     """
-    schema = f"{PAYLOAD_DDL}, {CORRUPT} string"
-    doc = F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    with_doc = payloads.withColumn("doc", doc)
-    ok = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc.eventGroup").isNotNull()
-    return with_doc.withColumn("parsed", F.coalesce(ok, F.lit(False)))
+    doc = F.from_json("body", PAYLOAD_DDL, {"mode": "PERMISSIVE"})
+    return payloads.select("*", F.explode(F.array(doc)).alias("doc")).withColumn(
+        "parsed", F.coalesce(F.col("doc.eventGroup").isNotNull(), F.lit(False))
+    )
 
 
 def parsed_only(payloads: DataFrame) -> DataFrame:
@@ -45,13 +43,6 @@ def parsed_only(payloads: DataFrame) -> DataFrame:
     return parse(payloads).where("parsed")
 
 
-def corrupt_only(payloads: DataFrame) -> DataFrame:
-    """Payloads whose body is not a usable document: the quarantine rows."""
-    return parse(payloads).where(~F.col("parsed")).select(
-        "file_name", "feed", "landed_at", "body", F.col(f"doc.{CORRUPT}").isNotNull().alias("malformed_json")
-    )
-
-
 def season_feeds(payloads: DataFrame) -> DataFrame:
     """Payloads of season-long feeds (feed slug starting with 'season-')."""
     return payloads.where(F.col("feed").startswith(SEASON_PREFIX))
@@ -62,13 +53,6 @@ def weekly_feeds(payloads: DataFrame) -> DataFrame:
     return payloads.where(~F.col("feed").startswith(SEASON_PREFIX))
 
 
-def with_stamp(payloads: DataFrame) -> DataFrame:
-    """Adds ``stamp`` (14 digits of file_name, or "") and ``snapshot_ts``."""
-    return payloads.withColumn("stamp", filename_stamp(F.col("file_name"))).withColumn(
-        "snapshot_ts", stamp_to_timestamp(F.col("stamp"))
-    )
-
-
 def _arr(c: Column) -> Column:
     return F.coalesce(c, F.array())
 
@@ -145,8 +129,8 @@ def offers_flatten(parsed: DataFrame) -> DataFrame:
         _text(F.col("offer.playerNameIdentifier")).alias("offer_playerNameIdentifier"),
         _text(F.col("outcome.label")).alias("outcome_label"),
         _text(F.col("outcome.oddsAmerican")).alias("outcome_oddsAmerican"),
-        F.col("outcome.oddsDecimal").alias("outcome_oddsDecimal"),
-        F.col("outcome.line").alias("outcome_line"),
+        number_or_null(F.col("outcome.oddsDecimal")).alias("outcome_oddsDecimal"),
+        number_or_null(F.col("outcome.line")).alias("outcome_line"),
         F.col("participant.id").alias("participant_id"),
         _text(F.col("participant.name")).alias("participant_name"),
         _text(F.col("participant.type")).alias("participant_type"),
@@ -168,8 +152,8 @@ def outcomes_flatten(parsed: DataFrame) -> DataFrame:
         F.col("offer.eventId").alias("event_id"),
         F.col("outcome.label").alias("outcome_label"),
         F.col("outcome.oddsAmerican").alias("odds_american"),
-        F.col("outcome.oddsDecimal").alias("odds_decimal"),
-        F.col("outcome.line").alias("line"),
+        number_or_null(F.col("outcome.oddsDecimal")).alias("odds_decimal"),
+        number_or_null(F.col("outcome.line")).alias("line"),
     )
 
 
@@ -218,39 +202,39 @@ def outcome_event_left_join(parsed: DataFrame) -> DataFrame:
 
 
 OUTCOME_FIELDS = ["label", "oddsAmerican", "oddsDecimal", "line"]
+NUMBER_FIELDS = {"oddsDecimal", "line"}
 
 
-def offers_wide(parsed: DataFrame, max_outcomes: int | None = None) -> DataFrame:
+def offers_wide(parsed: DataFrame, max_outcomes: int | None = None, max_participants: int | None = None) -> DataFrame:
     """One row per offer with outcome fields spread over indexed columns
     ``outcomes[i]_field`` and participant fields over ``outcomes[i]_participants[j]_field``.
 
-    The number of outcome columns is the largest outcome count of any offer
-    (computed with one aggregate unless ``max_outcomes`` is given), so every
-    outcome is kept; missing ones are NULL.
+    There are as many of them as the offer with most outcomes and the outcome
+    with most participants need (found with one aggregate unless both are
+    given), so everything is kept; missing ones are NULL.
     """
     base = offers(parsed)
-    if max_outcomes is None:
-        row = base.agg(F.max(F.size(F.col("offer.outcomes")))).first()
-        max_outcomes = max(int(row[0] or 0), 0) if row else 0
+    if max_outcomes is None or max_participants is None:
+        people = F.array_max(F.transform(F.col("offer.outcomes"), lambda o: F.size(_arr(o["participants"]))))
+        most = base.agg(F.max(F.size(_arr(F.col("offer.outcomes")))), F.max(people)).first()
+        max_outcomes, max_participants = (int(n or 0) for n in most)
     cols = [
         "file_name",
         "offer_ordinal",
         "category_id",
         "subcategory_id",
         "subcategory_name",
-        F.col("offer.label").alias("label"),
-        F.col("offer.providerOfferId").alias("providerOfferId"),
-        F.col("offer.eventId").alias("eventId"),
-        F.col("offer.eventGroupId").alias("eventGroupId"),
+        *(F.col(f"offer.{f}").alias(f) for f in ("label", "providerOfferId", "eventId", "eventGroupId", "playerNameIdentifier", "tags")),
         F.size(_arr(F.col("offer.outcomes"))).cast("int").alias("outcome_count"),
     ]
     for i in range(max_outcomes):
-        o = F.get(F.col("offer.outcomes"), i)
+        outcome = F.get(F.col("offer.outcomes"), i)
         for f in OUTCOME_FIELDS:
-            cols.append(o[f].alias(f"outcomes[{i}]_{f}"))
-        p = F.get(o["participants"], 0)
-        for f in ("id", "name", "type"):
-            cols.append(p[f].alias(f"outcomes[{i}]_participants[0]_{f}"))
+            value = number_or_null(outcome[f]) if f in NUMBER_FIELDS else outcome[f]
+            cols.append(value.alias(f"outcomes[{i}]_{f}"))
+        for j in range(max_participants):
+            person = F.get(outcome["participants"], j)
+            cols += [person[f].alias(f"outcomes[{i}]_participants[{j}]_{f}") for f in ("id", "name", "type")]
     return base.select(*cols)
 
 

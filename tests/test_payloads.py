@@ -1,5 +1,6 @@
 """Payload jobs against a plain-Python walk of the same bodies."""
 
+import json
 import os
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 import brute
 from oracle import assert_same_bag
 from propcast.plans import ingest
+from propcast.sources import payloads as P
+from propcast.sources import storage
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -53,10 +56,36 @@ def test_leaf_paths(spark, data_dir, payloads):
 
 def test_archive_round_trip(spark, data_dir, payloads):
     got = ingest.raw_snapshot_write(spark, data_dir).toPandas()
-    exp = {(f, brute.stamp_of(n)): b for f, n, b in zip(payloads.feed, payloads.file_name, payloads.body)}
-    assert len(got) == len(exp)
-    for f, s, b in zip(got.feed, got.stamp, got.body):
-        assert exp[(f, s)] == b
+    exp = sorted((f, brute.stamp_of(n), b) for f, n, b in zip(payloads.feed, payloads.file_name, payloads.body))
+    assert sorted(zip(got.feed, got.stamp, got.body)) == exp
+
+
+def test_archive_keeps_bodies_of_one_stamp_apart(spark, tmp_path):
+    rows = [("f_20240901120000.json", "f", "AAA"), ("f_20240901120000_b.json", "f", "BBB\n"), ("none.json", "f", "")]
+    storage.raw_snapshot_write(spark.createDataFrame(rows, "file_name string, feed string, body string"), str(tmp_path / "raw"))
+    got = storage.raw_snapshot_read(spark, str(tmp_path / "raw")).collect()
+    assert sorted((r.stamp, r.body) for r in got) == [("", ""), ("20240901120000", "AAA"), ("20240901120000", "BBB\n")]
+
+
+def test_fields_of_another_type_lose_nothing(spark):
+    people = [{"id": 7, "name": "A", "type": "Player"}, {"id": "8", "name": "B", "type": "Player"}]
+    outcome = {"label": "Over", "oddsAmerican": -110, "oddsDecimal": "1.9", "line": "4.5", "participants": people}
+    offer = {"label": "x", "providerOfferId": 1, "eventId": 2, "tags": ["a"], "outcomes": [outcome]}
+    group = {
+        "events": [{"eventId": 2, "eventStatus": {"minute": 3.0, "second": "9", "isClockRunning": "no"}}],
+        "offerCategories": [{"offerSubcategoryDescriptors": [{"offerSubcategory": {"offers": [[offer]]}}]}],
+    }
+    bodies = [json.dumps({"eventGroup": group}), json.dumps({"eventGroup": "text"}), '{"eventGroup": {"ev', "", "<html>"]
+    rows = [(f"f_2024090112000{i}.json", "f", b) for i, b in enumerate(bodies)]
+    parsed = P.parse(spark.createDataFrame(rows, "file_name string, feed string, body string"))
+    assert [r.parsed for r in parsed.orderBy("file_name").collect()] == [True, False, False, False, False]
+    flat = P.offers_flatten(parsed.where("parsed")).collect()
+    assert [(r.participant_id, r.outcome_line, r.outcome_oddsDecimal, r.outcome_oddsAmerican) for r in flat] == [
+        ("7", 4.5, 1.9, "-110"),
+        ("8", 4.5, 1.9, "-110"),
+    ]
+    wide = P.offers_wide(parsed.where("parsed")).first()
+    assert wide["outcomes[0]_participants[1]_name"] == "B" and wide["tags"] == '["a"]'
 
 
 def test_md5_and_change(spark, data_dir, payloads):
@@ -76,6 +105,11 @@ def test_md5_and_change(spark, data_dir, payloads):
         assert changed == (path in stored and stored[path].strip('"') != digests[n])
 
 
+def occurrences(node, key):
+    children = node.values() if isinstance(node, dict) else node if isinstance(node, list) else []
+    return (isinstance(node, dict) and key in node) + sum(occurrences(c, key) for c in children)
+
+
 def test_find_key(spark, data_dir, payloads):
     got = ingest.json_find_key(spark, data_dir).toPandas()
     parsed = {n for n, b in zip(payloads.file_name, payloads.body) if brute.load(b) is not None}
@@ -85,4 +119,4 @@ def test_find_key(spark, data_dir, payloads):
         events = doc["eventGroup"].get("events") or []
         if events and events[0] and events[0].get("eventId") is not None:
             assert v == brute.as_text(events[0]["eventId"])
-        assert c >= len(events) * 0
+        assert c == occurrences(doc, "eventId")

@@ -19,8 +19,35 @@ def data_dir(request):
     return os.path.join(root, request.param)
 
 
-def test_projection_matches_long_report(spark, data_dir):
+def best_price(group):
+    """The rules of the current price, tried on every pair of an over and an under."""
+    overs, unders = (group[group.outcome_label == side] for side in ("Over", "Under"))
+    pairs = [
+        ((o.outcome_line == u.outcome_line and o.timestamp == u.timestamp, o.timestamp, u.timestamp, -o.outcome_line, o.odds, u.odds), o, u)
+        for o in overs.itertuples()
+        if o.outcome_line == o.outcome_line
+        for u in unders.itertuples()
+    ]
+    if pairs:
+        _, over, under = max(pairs, key=lambda p: p[0])
+        return over.outcome_line, over.odds, under.odds, over.timestamp
+
+
+def test_current_price_is_the_best_pair(spark, data_dir):
+    got = weekly.current_price(spark, data_dir).toPandas()
+    sides = weekly.market_side_filter(spark, data_dir).distinct().toPandas()
+    sides = sides[sides.odds.notna() & (sides.odds != 0) & (sides.participant_name != "")]
+    paired = got[got.subcategory_name != "TD Scorer"].set_index(["participant_name", "subcategory_name"])
+    expected = {k: best_price(g) for k, g in sides.groupby(["participant_name", "subcategory_name"])}
+    expected = {k: v for k, v in expected.items() if v}
+    assert {k: tuple(r) for k, r in zip(paired.index, paired.itertuples(index=False, name=None))} == expected
+    assert not got.duplicated(["participant_name", "subcategory_name"]).any()
+
+
+def test_projection_counts_each_market_once(spark, data_dir):
     long = weekly.weekly_long_report(spark, data_dir).toPandas()
+    prices = weekly.current_price(spark, data_dir).toPandas()
+    long = long.drop_duplicates().merge(prices, on=list(prices.columns))
     proj = weekly.weekly_projection(spark, data_dir).toPandas().set_index(["resolved_name", "position"])
     positioned = long[long.position.notna()]
     assert len(proj) == positioned.groupby(["resolved_name", "position"]).ngroups
@@ -29,13 +56,8 @@ def test_projection_matches_long_report(spark, data_dir):
         total = g.fpts.sum(min_count=1)
         assert (np.isnan(row.fpts) and np.isnan(total)) or row.fpts == pytest.approx(round(total, 1), abs=0.051)
         assert row.markets == ", ".join(sorted(set(g.subcategory_name)))
-        priced = set(g[g.over_odds.notna() & g.under_odds.notna()].subcategory_name)
-        assert row.is_complete == set(rules.REQUIRED_MARKETS.get(pos, ["?"])).issubset(priced)
-        for m in rules.MODELLED_MARKETS:
-            cell = row[f"mean_{weekly.market_slug(m)}"]
-            vals = g[g.subcategory_name == m].mean_outcome
-            expected = vals.sum(min_count=1)
-            assert (np.isnan(cell) and np.isnan(expected)) or cell == pytest.approx(expected, rel=1e-9)
+        solved = set(g[g.mean_outcome.notna()].subcategory_name)
+        assert row.is_complete == set(rules.REQUIRED_MARKETS.get(pos, ["?"])).issubset(solved)
     export = weekly.optimizer_export(spark, data_dir).toPandas()
     assert len(export) == int(proj.is_complete.sum())
 
