@@ -94,6 +94,11 @@ def raw_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.raw_snapshot_read(spark, path).drop("archive_file")
 
 
+def game_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest known teams, start and clock of every weekly game."""
+    return P.game_status(P.parsed_only(_payloads(spark, data_dir)))
+
+
 def raw_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payload: whether it parses, and its event and offer counts.
     Corrupt files are written aside to a quarantine folder."""

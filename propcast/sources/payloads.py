@@ -174,6 +174,42 @@ def events_table(parsed: DataFrame) -> DataFrame:
     )
 
 
+def whole_number(text: Column) -> Column:
+    """The whole number that a text such as "3" or "3.0" stands for, else NULL."""
+    number = number_or_null(text)
+    return F.when(number == F.floor(number), number).try_cast("int")
+
+
+def game_status(parsed: DataFrame) -> DataFrame:
+    """The newest known state of every game over all weekly payloads.
+
+    All values of a game come from its newest appearance: greatest stamp, then
+    greatest file name, then last place in the file.  Appearances are reduced
+    per file first, so a game in very many files is combined before the shuffle.
+    """
+    seen = weekly_feeds(parsed).select("file_name", F.posexplode("doc.eventGroup.events").alias("place", "e"))
+    per_file = seen.where("e.eventId is not null").groupBy(F.col("e.eventId").alias("event_id"), "file_name")
+    per_file = per_file.agg(F.max_by("e", "place").alias("e"))
+    newest = F.struct(filename_stamp(F.col("file_name")), "file_name")
+    games = per_file.groupBy("event_id").agg(
+        F.max_by("e", newest).alias("e"), F.count("*").alias("file_count"), F.max_by("file_name", newest).alias("last_file")
+    )
+    running = F.col("e.eventStatus.isClockRunning")
+    return games.select(
+        "event_id",
+        F.col("e.name").alias("event_name"),
+        F.col("e.startDate").alias("start_date"),
+        F.col("e.team1.name").alias("team1_name"),
+        F.col("e.team2.name").alias("team2_name"),
+        F.col("e.eventStatus.state").alias("event_state"),
+        whole_number(F.col("e.eventStatus.minute")).alias("minute"),
+        whole_number(F.col("e.eventStatus.second")).alias("second"),
+        F.when(running.isin("true", "false"), running == "true").alias("is_clock_running"),
+        "file_count",
+        "last_file",
+    )
+
+
 def outcome_event_left_join(parsed: DataFrame) -> DataFrame:
     """Weekly outcomes with their event's name, teams and start; outcomes
     whose event is missing keep NULLs.  A file listing an event twice uses

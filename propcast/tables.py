@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
@@ -24,8 +26,9 @@ def register_views(spark: SparkSession, data_dir: str, names: list[str] | None =
     return registered
 
 
-def sql_query(spark: SparkSession, data_dir: str, text: str, args: dict | None = None) -> DataFrame:
-    """Run SQL text over the stored tables, with named parameters (``:name``)
-    bound by Spark rather than pasted into the text."""
+def sql_query(spark: SparkSession, data_dir: str, query: str | Path, args: dict | None = None) -> DataFrame:
+    """Run SQL over the stored tables: a text, or the content of a file given as
+    ``Path``.  Named parameters (``:name``) are bound by Spark rather than pasted
+    into the text."""
     register_views(spark, data_dir)
-    return spark.sql(text, args=args or None)
+    return spark.sql(query.read_text(encoding="utf-8") if isinstance(query, Path) else query, args=args or None)
