@@ -26,15 +26,15 @@ from propcast.llm.pieces import PartEncoder
 from propcast.llm.texts import Spans, gather, words
 
 #: Texts per chunk.
-CHUNK = 2500
+CHUNK = 1500
 #: Share of a word's chance that comes from the corpus counts.
 COUNTED = 0.8
 #: Groups of texts with word counts of their own, and frequent words that tell them apart.
 REGISTERS, FREQUENT = 6, 200
 #: Words whose pieces are scored at once.
-WORDS_AT_ONCE = 150_000
-#: Hash that stands for the end of a text in the word counts.
-END = -1
+WORDS_AT_ONCE = 60_000
+#: Hashes that stand for the end of a text, for all tokens and for the number of distinct ones.
+END, ALL, DISTINCT = -1, -2, -3
 
 
 class Speller:
@@ -163,10 +163,11 @@ def score_texts(
     columns = [f"n{r}" for r in range(REGISTERS)]
     local = dealt.groupBy("chunk").applyInArrow(lambda group: _distinct_words(group, registers), f"chunk int, word long, {_by_register()}")
     corpus = local.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).where(" + ".join(columns) + " > 0")
-    distinct, *sizes = corpus.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in columns)).first()
-    sizes = np.array(sizes, np.int64)
-    tokens = int(sizes.sum())
-    known = local.select("chunk", "word").join(corpus, "word")
+    sums = corpus.agg(F.count("*").alias("distinct"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns))
+    every = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk")
+    size = sums.select(every, F.lit(ALL).cast("long").alias("word"), *columns)
+    kinds = sums.select(every, F.lit(DISTINCT).cast("long").alias("word"), *(F.col("distinct").alias(c) for c in columns))
+    known = local.select("chunk", "word").join(corpus, "word").select("chunk", "word", *columns).unionByName(size).unionByName(kinds)
 
     def score(group: pa.Table, counts: pa.Table) -> pa.Table:
         found = words(_texts_of(group))
@@ -181,7 +182,9 @@ def score_texts(
             at = np.minimum(np.searchsorted(names, wanted), len(names) - 1)
             return table[at] * (names[at] == wanted)[:, None]
 
-        by_register, end_counts = looked_up(hashes), looked_up(np.array([END]))
+        by_register = looked_up(hashes)
+        end_counts, sizes, distinct = looked_up(np.array([END, ALL, DISTINCT]))
+        tokens, distinct = int(sizes.sum()), int(distinct[0])
         count, ending = by_register.sum(1), int(end_counts.sum())
         pieces, starts = Speller(piece_model).spell([w.lower() for w in found.strings(first)])
         lengths = np.diff(found.bounds)

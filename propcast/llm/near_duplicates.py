@@ -38,7 +38,7 @@ HUBS = 2
 #: Lists up to this length give pairs by a join, longer ones in blocks.
 SHORT_LIST = 40
 #: Rows of a block when the rest of a long list is compared.
-BLOCK = 1000
+BLOCK = 500
 #: Most keys that are sent to all executors to pick out rows (8 bytes each).
 SENT_KEYS = 5_000_000
 
@@ -145,19 +145,37 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, share: floa
     return near.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(common * 100 >= total * percent).select("a", "b")
 
 
-def long_list_pairs(members: DataFrame, classes: DataFrame, share: float) -> DataFrame:
-    """Pairs of long lists whose classes are in different groups, as far as their sketches allow.
-
-    Classes outside a list's main group are compared with all others of the list.
+def _common(a: pd.Series, b: pd.Series, columns: int = 4096) -> np.ndarray:
+    """Number of values that each set of ``a`` shares with each set of ``b``."""
+    sizes = np.array([len(s) for s in [*a, *b]])
+    values, codes, held = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    column = np.where(held > 1, np.cumsum(held > 1) - 1, -1)[codes]
+    out = np.zeros((len(a), len(b)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(column[-1]) + 1, columns):
+        low, high = np.searchsorted(column, [start, start + columns])
+        table = np.zeros((len(sizes), columns), np.float32)
+        table[row[low:high], column[low:high] - start] = 1
+        out += table[: len(a)] @ table[len(a) :].T
+    return out
+
+
+def long_list_links(members: DataFrame, sets: DataFrame, share: float) -> DataFrame:
+    """Links between the groups that the classes of a long list belong to.
+
+    Classes outside a list's main group are compared with all others of the list,
+    in blocks and on their full sets.  One link for each class and group is enough.
     """
     members = members.where(F.col("listed") > SHORT_LIST)
     main = members.groupBy("value", "component").agg(F.count("*").alias("size")).groupBy("value")
     main = main.agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    members = members.join(main, "value").join(classes.select("id", "values"), "id")
+    members = members.join(main, "value").join(sets, "id")
     blocks = F.ceil(F.col("listed") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("id"), blocks).cast("int")
     every = F.explode(F.sequence(F.lit(0), blocks - 1))
-    columns = ["value", "id", "component", "values"]
+    columns = ["value", "id", "component", "set"]
     dealt = (
         members.where("component != main")
         .select(*columns, F.lit(True).alias("outside"), block.alias("i"), every.alias("j"))
@@ -165,21 +183,17 @@ def long_list_pairs(members: DataFrame, classes: DataFrame, share: float) -> Dat
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        outside = rows["outside"].to_numpy(bool)
-        if not outside.any():
+        x, y = rows[rows["outside"]], rows[~rows["outside"]]
+        if not len(x) or not len(y):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        sizes = rows["values"].map(len).to_numpy()
-        values, codes = np.unique(np.concatenate(rows["values"].to_list()), return_inverse=True)
-        held = np.zeros((len(rows), len(values)), np.float32)
-        held[np.repeat(np.arange(len(rows)), sizes), codes] = 1
-        shared = held[outside] @ held[~outside].T
-        ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
-        least = _least_estimate(share) * np.minimum(sizes[outside][:, None], sizes[~outside][None, :])
-        x, y = np.nonzero((shared >= least) & (component[outside][:, None] != component[~outside][None, :]))
-        a, b = ids[outside][x], ids[~outside][y]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        common = _common(x["set"], y["set"])
+        total = x["set"].map(len).to_numpy()[:, None] + y["set"].map(len).to_numpy()[None, :] - common
+        linked = common * 100 >= total * round(share * 100)
+        i, j = np.nonzero(linked & (x["component"].to_numpy()[:, None] != y["component"].to_numpy()[None, :]))
+        links = pd.DataFrame({"a": x["id"].to_numpy()[i], "b": y["id"].to_numpy()[j], "to": y["component"].to_numpy()[j]})
+        return links.drop_duplicates(["a", "to"])[["a", "b"]]
 
-    return dealt.groupBy("value", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    return dealt.groupBy("value", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, share: float = 0.8) -> DataFrame:
@@ -204,9 +218,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     links = confirmed(first_pairs(lists, share), classes, sets, share)
     groups = kept(connected(links).toDF("id", "component"))
     members = kept(lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    apart = short_list_pairs(members, share).union(long_list_pairs(members, classes, share)).distinct()
     of = members.select("id", "component").distinct()
-    more = confirmed(apart, classes, sets, share).join(of.toDF("a", "group_a"), "a").join(of.toDF("b", "group_b"), "b")
+    more = confirmed(short_list_pairs(members, share), classes, sets, share).union(long_list_links(members, sets, share))
+    more = more.join(of.toDF("a", "group_a"), "a").join(of.toDF("b", "group_b"), "b")
     wider = connected(more.select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))).toDF("component", "wider")
     groups = of.join(wider, "component", "left").select(F.col("id").alias("first"), F.coalesce("wider", "component").alias("component"))
     return (

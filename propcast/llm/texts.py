@@ -23,7 +23,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BLOCK = 1 << 18
-SLICE = 4 << 20
+SLICE = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -75,7 +75,11 @@ def in_slices(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array
     sizes = sum(pc.fill_null(pc.binary_length(c) if not pa.types.is_list(c.type) else pc.list_value_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
     number = np.cumsum(sizes) // SLICE
     cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(sizes)]
-    return pa.concat_arrays([function(*(c.slice(a, b - a) for c in columns)) for a, b in zip(cuts[:-1], cuts[1:])])
+    parts = [function(*(c.slice(a, b - a) for c in columns)) for a, b in zip(cuts[:-1], cuts[1:])]
+    joined = pa.concat_arrays(parts)
+    del parts
+    pa.default_memory_pool().release_unused()
+    return joined
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
