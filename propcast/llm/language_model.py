@@ -26,7 +26,7 @@ from propcast.llm.pieces import PartEncoder
 from propcast.llm.texts import Spans, gather, words
 
 #: Texts per chunk.
-CHUNK = 1500
+CHUNK = 3500
 #: Share of a word's chance that comes from the corpus counts.
 COUNTED = 0.8
 #: Groups of texts with word counts of their own, and frequent words that tell them apart.
