@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STAMP_FORMAT = "yyyyMMddHHmmss"
-
 
 def filename_stamp(name: Column) -> Column:
     """The first run of 14 consecutive ASCII digits in a name, else ""."""

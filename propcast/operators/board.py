@@ -127,8 +127,10 @@ def over_under_pair(sides: DataFrame) -> DataFrame:
     )
     under_groups = under.groupBy(*keys, "under_odds").agg(F.count(F.lit(1)).alias("n_under"))
     paired = over_groups.join(under_groups, keys, "inner")
-    copies = F.array_repeat(F.lit(0), (F.col("n_over") * F.col("n_under")).cast("int"))
-    return paired.select(*BOARD_COLUMNS, F.explode(copies).alias("_copy")).drop("_copy")
+    # Two explodes, one per side, keep the arrays as short as a side's own repeats.
+    repeats = lambda n: F.explode(F.sequence(F.lit(1).cast("long"), F.col(n))).alias("_copy")
+    per_over = paired.select(*BOARD_COLUMNS, "n_under", repeats("n_over")).drop("_copy")
+    return per_over.select(*BOARD_COLUMNS, repeats("n_under")).drop("_copy")
 
 
 def distinct_pairs(sides: DataFrame) -> DataFrame:

@@ -81,22 +81,6 @@ SEASON_SIGMA_SHARE = 0.25
 POISSON_MAX_RATE = 50.0
 
 
-def weekly_rules(spark: SparkSession) -> DataFrame:
-    """The weekly market rules as a seven-row table (broadcast on use)."""
-    return spark.createDataFrame(
-        WEEKLY_MARKET_RULES,
-        "subcategory_name string, model string, weight double, bonus_threshold double, statistic string",
-    )
-
-
-def required_markets(spark: SparkSession) -> DataFrame:
-    """Position -> array of required markets, four rows."""
-    return spark.createDataFrame(
-        [(p, m) for p, m in REQUIRED_MARKETS.items()],
-        "position string, required array<string>",
-    )
-
-
 def season_weights(spark: SparkSession) -> DataFrame:
     """(market, model, scoring_system, weight), 24 rows."""
     rows = []

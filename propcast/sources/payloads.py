@@ -300,7 +300,7 @@ def newest_file_per_feed(parsed: DataFrame) -> DataFrame:
     """Per feed, only the parsable file with the greatest 14-digit stamp."""
     stamped = parsed.withColumn("_stamp", filename_stamp(F.col("file_name")))
     newest = stamped.groupBy("feed").agg(F.max("_stamp").alias("_stamp"))
-    return stamped.join(F.broadcast(newest), ["feed", "_stamp"]).drop("_stamp")
+    return stamped.join(newest, ["feed", "_stamp"]).drop("_stamp")
 
 
 def season_offer_prices(parsed: DataFrame) -> DataFrame:
