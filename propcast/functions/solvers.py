@@ -28,7 +28,6 @@ from pyspark.sql.functions import pandas_udf
 _LN_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
 _FPMIN = 1e-300
 _EPS = 1e-15  # a few ulps: a tighter test may never be met in double precision
-_MAX_TERMS = 2000
 BISECTION_STEPS = 100
 
 # Ship these kernels with the UDF itself, so executors need NumPy and pandas
@@ -58,27 +57,32 @@ def _prefix(a: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.exp(a * np.log(x) - x - lgamma(a))
 
 
+def _terms(a: np.ndarray) -> int:
+    """Terms that the series and the fraction below may need; it grows with the root of a."""
+    return 2000 + int(20 * math.sqrt(a.max()))
+
+
 def _lower_series(a: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """P(a, x) by its power series (x < a + 1)."""
+    """P(a, x) by its power series (x < a + 1); NaN where it does not settle."""
     ap = a.copy()
     term = 1.0 / a
     total = term.copy()
-    for _ in range(_MAX_TERMS):
+    for _ in range(_terms(a)):
         ap = ap + 1.0
         term = term * x / ap
         total = total + term
         if np.all(np.abs(term) < np.abs(total) * _EPS):
             break
-    return total * _prefix(a, x)
+    return np.where(np.abs(term) < np.abs(total) * 1e-12, total * _prefix(a, x), np.nan)
 
 
 def _upper_fraction(a: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Q(a, x) by Lentz's continued fraction (x >= a + 1)."""
+    """Q(a, x) by Lentz's continued fraction (x >= a + 1); NaN where it does not settle."""
     b = x + 1.0 - a
     c = np.full_like(a, 1.0 / _FPMIN)
     d = 1.0 / b
     h = d.copy()
-    for i in range(1, _MAX_TERMS):
+    for i in range(1, _terms(a)):
         an = -i * (i - a)
         b = b + 2.0
         d = an * d + b
@@ -90,7 +94,7 @@ def _upper_fraction(a: np.ndarray, x: np.ndarray) -> np.ndarray:
         h = h * delta
         if np.all(np.abs(delta - 1.0) < _EPS):
             break
-    return h * _prefix(a, x)
+    return np.where(np.abs(delta - 1.0) < 1e-12, h * _prefix(a, x), np.nan)
 
 
 def gamma_pq(a, x) -> tuple[np.ndarray, np.ndarray]:
@@ -157,14 +161,8 @@ def normal_quantile(p) -> np.ndarray:
 
 
 def poisson_cdf(n: np.ndarray, lam: np.ndarray) -> np.ndarray:
-    """P(N <= n) for N ~ Poisson(lam), integer n >= 0, elementwise."""
-    term = np.exp(-lam)
-    total = term.copy()
-    top = int(n.max()) if n.size else 0
-    for k in range(1, top + 1):
-        term = term * lam / k
-        total = total + np.where(k <= n, term, 0.0)
-    return total
+    """P(N <= n) for N ~ Poisson(lam), integer n >= 0, elementwise: Q(n + 1, lam)."""
+    return gamma_pq(n + 1.0, lam)[1]
 
 
 def poisson_rate(line, pu, max_rate: float) -> np.ndarray:

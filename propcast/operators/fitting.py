@@ -91,7 +91,9 @@ def gamma_fit(sample: DataFrame) -> DataFrame:
     The location is profiled over a fixed grid strictly below the group's
     smallest value; for each location the shape solves the likelihood
     equation exactly and the scale follows, and the location with the highest
-    likelihood wins.  A zero-location fit is reported beside it.  Groups with
+    likelihood wins.  A zero-location fit is reported beside it.  If the location
+    next to the smallest value wins, the likelihood has no maximum there; the
+    zero-location fit is then taken and ``location_fixed`` is true.  Groups with
     fewer than two distinct values get NULL parameters.
 
     Work grows with the number of distinct values per group, not with rows:
@@ -126,18 +128,22 @@ def gamma_fit(sample: DataFrame) -> DataFrame:
     # likelihood, and the zero-location fit beside it.
     on_grid = F.col("g").isNotNull() & F.col("loglik").isNotNull()
     best = fits.groupBy(*GROUP).agg(
-        F.max_by(F.struct("location", "shape", "scale", "loglik"), F.when(on_grid, F.col("loglik"))).alias("best"),
+        F.max_by(F.struct("location", "shape", "scale", "loglik", "g"), F.when(on_grid, F.col("loglik"))).alias("best"),
+        F.max(F.when(F.col("g").isNull(), F.col("loglik"))).alias("loglik_loc0"),
         F.max(F.when(F.col("g").isNull(), F.col("shape"))).alias("shape_loc0"),
         F.max(F.when(F.col("g").isNull(), F.col("scale"))).alias("scale_loc0"),
     )
     ok = F.col("distinct_values") >= 2
+    fixed = (F.col("best.g") <= min(LOCATION_GRID)) & F.col("shape_loc0").isNotNull()
+    either = lambda zero, free: F.when(ok, F.when(fixed, zero).otherwise(F.col(f"best.{free}")))
     return stats.join(best, GROUP, "left").select(
         *GROUP,
         F.col("n").cast("bigint").alias("n"),
-        F.when(ok, F.col("best.shape")).alias("shape"),
-        F.when(ok, F.col("best.location")).alias("location"),
-        F.when(ok, F.col("best.scale")).alias("scale"),
-        F.when(ok, F.col("best.loglik")).alias("loglik"),
+        either(F.col("shape_loc0"), "shape").alias("shape"),
+        either(F.lit(0.0), "location").alias("location"),
+        either(F.col("scale_loc0"), "scale").alias("scale"),
+        either(F.col("loglik_loc0"), "loglik").alias("loglik"),
+        F.when(ok, F.coalesce(fixed, F.lit(False))).alias("location_fixed"),
         F.when(ok, F.col("shape_loc0")).alias("shape_loc0"),
         F.when(ok, F.col("scale_loc0")).alias("scale_loc0"),
     )

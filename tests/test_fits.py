@@ -26,6 +26,13 @@ def test_gamma_fit_recovers_parameters_and_likelihood(spark):
     assert wr.shape is None and wr.scale is None
 
 
+def test_gamma_fit_without_a_maximum_keeps_the_location_at_zero(spark):
+    values = np.random.default_rng(5).gamma(0.5, 30.0, 2000) + 0.5
+    sample = spark.createDataFrame([("QB", "rushing_yards", float(v)) for v in values], "position string, statistic string, value double")
+    fit = fitting.gamma_fit(sample).first()
+    assert fit.location_fixed and fit.location == 0 and fit.shape == fit.shape_loc0 and fit.scale == fit.scale_loc0
+
+
 def test_normal_fit_is_population_moments(spark):
     # Made-up weekly rows for the test.
     rows = [(1, "QB", 30, 250.0), (2, "QB", 30, 300.0), (3, "QB", 9, 400.0), (4, "QB", 25, 0.0), (5, "RB", 30, 100.0)]

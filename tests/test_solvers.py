@@ -50,6 +50,12 @@ def test_poisson_root_satisfies_cdf():
         assert cdf == pytest.approx(p, abs=1e-9)
 
 
+def test_poisson_chance_of_very_large_counts():
+    n = np.array([1_000_000, 30_000, 1_000_000], dtype=np.int64)
+    chance = S.poisson_cdf(n, np.array([50.0, 30_000.0, 1_000_000.0]))
+    assert chance[0] == 1.0 and chance[1] == pytest.approx(0.5015, abs=1e-3) and chance[2] == pytest.approx(0.5, abs=1e-3)
+
+
 def test_poisson_edges():
     lam = S.poisson_rate(np.array([0.5, -1.0, 2.5, 1.5]), np.array([0.4, 0.5, 1e-30, np.nan]), 50.0)
     assert lam[0] == pytest.approx(-math.log(0.4))
