@@ -18,7 +18,13 @@ TOXICITY_ROWS = 20_000
 ATTENTION_ROWS = 1_500
 
 
+#: Texts that travel to Python at once; whole documents are long rows.
+ROWS_PER_BATCH = 1_000
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stored table.  Also sets the session's Arrow batches to a size that suits long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
