@@ -37,39 +37,60 @@ LICENSE_NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
 }
 
-#: Pattern and the spelling that stands for it, applied in this order to lower-case text.
+#: Words that follow "copyright" or "(c)" inside a sentence, where a line break may put them first in a line.
+SENTENCE_WORDS = (
+    "also and are disclaimers? doctrines? holders? if in interests? is laws? licen[cs]es? like line notices? of on or owners? ownership "
+    "patents? permissions? protection representations resulting statements? those to treaty under you"
+).split()
+#: A line that names the holder of a copyright: a year, a sign or a name follows, on the same line.
+HOLDER_LINE = (
+    r"(?m)^[^\p{L}\n]*(?:\u00a9|copyright[^\p{L}\p{N}\n]*(?:\(c\)|\u00a9)|(?:copyright\b|\(c\))(?=[^\p{L}\p{N}\n]*[\p{L}\p{N}])"
+    rf"(?![^\p{{L}}\p{{N}}\n]*(?:{'|'.join(SENTENCE_WORDS)}|the$|the (?:software|library|program|work|licen[cs]es?))\b))[^\n]*$"
+)
+#: Pattern and the spelling that stands for it, applied in this order to lower-case words with single spaces.
 SPELLINGS = (
-    (r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", ""),
-    (r"\ball rights reserved\b", ""),
+    (r"\b(?:all )?rights reserved\b ?", ""),
     (r"\blicence", "license"),
     (r"\b(?:this|the) (?:work|software|program|file|project|code) is (?=(?:licensed|released|distributed)\b)", ""),
     (r"\b(?:released|distributed|available) under\b", "licensed under"),
     (r"\bunder the (?:terms|conditions) of\b", "under"),
     (r"\bunder the\b", "under"),
     (r"\bversion (?=\d)", ""),
-    (r"\b(\d+)\.0\b", "$1"),
-    (r"\bnon-commercial\b", "noncommercial"),
+    (r"\bnon commercial\b", "noncommercial"),
 )
 #: Every pattern above needs one of these to change a text.
 SPELLED_WORDS = ("copyright", "(c)", "\u00a9", "rights", "licen", "released", "distributed", "under", "version", ".0", "commercial")
 
 
-def _respelled(text: Column) -> Column:
+def _respelled(words: Column) -> Column:
     for pattern, spelling in SPELLINGS:
-        text = F.regexp_replace(text, pattern, spelling)
-    return text
+        words = F.regexp_replace(words, pattern, spelling)
+    return words
 
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical lines of a text, without empty ones; none for NULL.
+def canonical(text: Column) -> Column:
+    """``whole``, the canonical text however its lines are broken, and ``lines``, its canonical lines without empty ones.
 
-    Texts without any word that a pattern of SPELLINGS needs skip them all.
+    NULL is like an empty text.  Texts without any word that a pattern needs skip
+    them all.
     """
+
+    def of(low: Column) -> Column:
+        needed = reduce(or_, (low.contains(word) for word in SPELLED_WORDS))
+        named = F.when(needed, F.regexp_replace(F.regexp_replace(low, HOLDER_LINE, ""), r"\b(\d+)\.0\b", "$1")).otherwise(low)
+        lines = F.split(F.regexp_replace(named, r"[^\p{L}\p{N}\n]+", " "), "\n")
+        return F.struct(needed.alias("needed"), F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "").alias("lines"))
+
+    def spelled(plain: Column) -> Column:
+        whole, lines = F.concat_ws(" ", plain["lines"]), F.split(_respelled(F.concat_ws("\n", plain["lines"])), "\n")
+        lines = F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
+        return F.struct(
+            F.when(plain["needed"], F.trim(_respelled(whole))).otherwise(whole).alias("whole"),
+            F.when(plain["needed"], lines).otherwise(plain["lines"]).alias("lines"),
+        )
+
     low = F.lower(F.coalesce(text, F.lit("")))
-    needed = lambda t: reduce(or_, (t.contains(word) for word in SPELLED_WORDS))
-    same = F.transform(F.array(low), lambda t: F.when(needed(t), _respelled(t)).otherwise(t))[0]
-    plain = F.regexp_replace(same, r"[^\p{L}\p{N}\n]+", " ")
-    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.transform(F.transform(F.array(low), of), spelled)[0]
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -77,10 +98,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     folder = Path(__file__).parent / "license_texts"
     texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(folder.glob("*.txt"))]
     texts += [(name, f"Licensed under the {words}.") for name, many in LICENSE_NAMES.items() for words in many]
-    known = spark.createDataFrame(texts, "license string, text string").select(
-        "license", F.concat_ws(" ", canonical_lines(F.col("text"))).alias("text")
-    )
-    return known.groupBy(F.sha2("text", 256).alias("digest"), F.length("text").alias("length")).agg(F.min("license").alias("license"))
+    known = spark.createDataFrame(texts, "license string, text string").select("license", canonical(F.col("text"))["whole"].alias("text"))
+    return kept(known.groupBy(F.sha2("text", 256).alias("digest"), F.length("text").alias("length")).agg(F.min("license").alias("license")))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,8 +115,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     lengths = [r.length for r in known.select("length").distinct().collect()]
     short = lambda lines: F.array_distinct(F.filter(lines, lambda line: F.length(line).isin(lengths)))
     form = kept(
-        docs.select(F.col(key).alias("key"), canonical_lines(F.col(text)).alias("lines")).select(
-            "key", F.sha2(F.concat_ws(" ", "lines"), 256).alias("text_digest"), short(F.col("lines")).alias("lines")
+        docs.select(F.col(key).alias("key"), canonical(F.col(text)).alias("c")).select(
+            "key", F.sha2("c.whole", 256).alias("text_digest"), short(F.col("c.lines")).alias("lines")
         )
     )
     whole = form.select("key", "text_digest")
