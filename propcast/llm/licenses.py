@@ -8,6 +8,7 @@ licences by digest.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 from pathlib import Path
@@ -60,6 +61,8 @@ SPELLINGS = (
 )
 #: Every pattern above needs one of these to change a text.
 SPELLED_WORDS = ("copyright", "(c)", "\u00a9", "rights", "licen", "released", "distributed", "under", "version", ".0", "commercial")
+#: Paragraphs at most that make up a licence's title.
+TITLE = 2
 
 
 def _respelled(words: Column) -> Column:
@@ -93,10 +96,21 @@ def canonical(text: Column) -> Column:
     return F.transform(F.transform(F.array(low), of), spelled)[0]
 
 
+def _forms(text: str) -> list[str]:
+    """A licence with and without its title and the advice on its use that follows the terms."""
+    paragraphs = re.split(r"\n\s*\n", text.strip())
+    starts = [0]
+    while starts[-1] < TITLE and len(paragraphs[starts[-1]].split()) < 15 and "copyright" not in paragraphs[starts[-1]].lower():
+        starts.append(starts[-1] + 1)
+    forms = ["\n\n".join(paragraphs[start:]) for start in starts]
+    end = "END OF TERMS AND CONDITIONS"
+    return forms + [f.split(end)[0] + last for f in forms if end in f for last in ("", end)]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license``, ``digest`` and ``length`` of the licence texts beside this module and of common notices."""
     folder = Path(__file__).parent / "license_texts"
-    texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(folder.glob("*.txt"))]
+    texts = [(p.stem, form) for p in sorted(folder.glob("*.txt")) for form in _forms(p.read_text(encoding="utf-8"))]
     texts += [(name, f"Licensed under the {words}.") for name, many in LICENSE_NAMES.items() for words in many]
     known = spark.createDataFrame(texts, "license string, text string").select("license", canonical(F.col("text"))["whole"].alias("text"))
     return kept(known.groupBy(F.sha2("text", 256).alias("digest"), F.length("text").alias("length")).agg(F.min("license").alias("license")))
