@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm import fingerprints, language_model, licenses, mixing, near_duplicates, passages, pieces, quality, toxicity, vector_search
+from propcast.llm import fingerprints, infill, language_model, licenses, mixing, near_duplicates, passages, pieces, quality, toxicity, vector_search
 from propcast.llm.labelled import labelled_sample
 from propcast.llm.texts import fold
 
@@ -100,3 +100,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece counts of all documents, with digests of their ids and of the text decoded again."""
     return pieces.with_digests(read(spark, data_dir, "documents"), "doc_id", "text", piece_model())
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output and of the text restored from it."""
+    docs = read(spark, data_dir, "documents")
+    cut = docs.select("doc_id", infill.rearranged(F.col("text"), infill.draws(F.col("doc_id"))).alias("f")).select("doc_id", "f.*")
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

@@ -92,7 +92,7 @@ class Pages:
         active = everyone
         while len(active):
             best = bound[active].argmin(1)
-            open_ = bound[active, best] <= reach(active)
+            open_ = np.isfinite(bound[active, best]) & (bound[active, best] <= reach(active))
             active, best = active[open_], best[open_]
             for p in np.unique(best):
                 who = active[best == p]
