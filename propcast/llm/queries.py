@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm import fingerprints, infill, language_model, licenses, mixing, near_duplicates, passages, pieces, quality, toxicity, vector_search
+from propcast.llm import fingerprints, infill, language_model, languages, licenses, mixing, near_duplicates, passages, pieces, quality, toxicity, vector_search
 from propcast.llm.labelled import labelled_sample
 from propcast.llm.texts import fold
 
@@ -115,3 +115,11 @@ def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two folds in three."""
+    docs, held_out = read(spark, data_dir, "documents"), fold(F.col("doc_id"), 3) == 1
+    model = languages.fit(docs.where(~held_out), "text", "lang", piece_model())
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), model).alias("f"))
+    return found.select("doc_id", "held_out", F.col("f.language").alias("lang_pred"), "f.score")
