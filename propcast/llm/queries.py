@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propcast.llm import fingerprints, infill, language_model, languages, licenses, mixing, near_duplicates, passages, pieces, quality, toxicity, vector_search
+from propcast.llm import fingerprints, infill, language_model, languages, lexical, licenses, mixing, near_duplicates, passages, pieces, quality, toxicity, vector_search
 from propcast.llm.labelled import labelled_sample
 from propcast.llm.texts import fold
 
@@ -123,3 +123,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit(docs.where(~held_out), "text", "lang", piece_model())
     found = docs.select("doc_id", held_out.alias("held_out"), languages.identify(F.col("text"), model).alias("f"))
     return found.select("doc_id", "held_out", F.col("f.language").alias("lang_pred"), "f.score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical.top_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
