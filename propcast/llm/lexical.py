@@ -39,8 +39,8 @@ _CUTS = _TERM[:, None] != _TERM[None, :]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every term of a column, with A-Z in lower case, and where each text's terms begin."""
-    spans = cut_texts(pc.ascii_lower(texts.cast(pa.large_string())), _CUTS)
+    """Hash of every term of a column and where each text's terms begin."""
+    spans = cut_texts(texts, _CUTS)
     solid = _TERM[spans.data[spans.starts]]
     return spans.hashes[solid].view(np.int64), np.append(0, np.cumsum(solid))[spans.bounds]
 
@@ -50,11 +50,11 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arra
 
 
 def term_hashes(text: Column) -> Column:
-    """Hashes of a text's terms, in order and with repeats; NULL has none."""
+    """Hashes of a text's terms with A-Z in lower case, in order and with repeats; NULL has none."""
 
     @arrow_udf("array<long>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return in_slices(lambda part: _lists(*_terms(part), pa.int64()), texts)
+        return in_slices(lambda part: _lists(*_terms(part), pa.int64()), pc.ascii_lower(texts))
 
     return hashed(text)
 
@@ -75,7 +75,7 @@ def _counts(asked: np.ndarray):
     @arrow_udf("struct<length: long, terms: array<int>, counts: array<int>>")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield in_slices(of_slice, texts)
+            yield in_slices(of_slice, pc.ascii_lower(texts))
 
     return counted
 

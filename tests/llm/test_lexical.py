@@ -45,6 +45,7 @@ def test_search_matches_scoring_every_document(spark, monkeypatch, cells, docume
     monkeypatch.setattr(lexical, "DOCUMENTS", documents)
     monkeypatch.setattr(lexical, "BLOCK_TERMS", block)
     monkeypatch.setattr(lexical, "OPENED", 4)
+    monkeypatch.setattr("propcast.llm.texts.SLICE", 20_000)
     r = random.Random(4)
     words = [f"w{i}" for i in range(400)] + ["É1", "é1", "The", "the", "日本"]
     text = lambda n: "".join(r.choice(words[: r.choice((20, 405))]) + r.choice((" ", "\n", "--", "_")) for _ in range(n))
