@@ -5,12 +5,13 @@ them in many ways, and its probability in a language is the sum over all of thes
 The same sums, run from both ends of a word, give the expected number of times
 that each piece occurs, from which the probabilities are learned.
 
-Only the distinct words of a slice of text are looked at, in lower case.  ASCII digits
-and signs separate words; they say little about the language.
+Words are read in lower case, and each task looks at a word only once, however often
+it occurs.  ASCII digits and signs separate words; they say little about the language.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ LIFT = 1000.0
 SHARED = 2000.0
 #: Rounds of learning; the first one takes all pieces to be equally likely.
 ROUNDS = 2
+#: Distinct words that a task remembers at once, and words that are put together at once.
+REMEMBERED, AT_ONCE = 300_000, 40_000
 
 _LETTER = np.ones(256, bool)
 _LETTER[:0x80] = [chr(b).isalpha() for b in range(0x80)]
@@ -147,48 +150,47 @@ class Model(NamedTuple):
     shares: np.ndarray
 
 
-def _distinct(texts: pa.Array, group: np.ndarray | None = None) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words, the number of each text's words in that list, where each text's words begin, and each word's group."""
+def _distinct(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words, the place of each text's words in that list, and where each text's words begin."""
     spans = cut_texts(texts, _CUTS)
     solid = _LETTER[spans.data[spans.starts]]
-    bounds = np.append(0, np.cumsum(solid))[spans.bounds]
-    keys, at = spans.hashes[solid], np.flatnonzero(solid)
-    groups = np.repeat(group, np.diff(bounds)) if group is not None else np.zeros(len(keys), np.int64)
-    _, first, codes = np.unique(keys + groups.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
-    return spans.strings(at[first]), codes, bounds, groups[first]
+    _, first, codes = np.unique(spans.hashes[solid], return_index=True, return_inverse=True)
+    return spans.strings(np.flatnonzero(solid)[first]), codes, np.append(0, np.cumsum(solid))[spans.bounds]
 
 
-def _counted(pieces: list[bytes], model: Model | None) -> Column:
-    """Expected occurrences of each piece in the texts of a slice, told with the slice's first row of each language."""
-    row_of = {name: i for i, name in enumerate(model.languages)} if model else {}
+def _counter(pieces: list[bytes], model: Model | None):
+    """Partition function: expected occurrences of each piece in the texts of each language."""
     table = model.chances if model else np.full((1, len(pieces)), 1 / len(pieces))
-    found = pa.struct([("pieces", pa.list_(pa.int32())), ("counts", pa.list_(pa.float64()))])
-
-    @arrow_udf("struct<pieces: array<int>, counts: array<double>>")
-    def counts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        tree = Pieces(pieces)
-
-        def of_slice(texts: pa.Array, languages: pa.Array) -> pa.Array:
-            coded = pc.dictionary_encode(languages)
-            group, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-            words, codes, _, groups = _distinct(texts, group)
-            ids, values = [[] for _ in texts], [[] for _ in texts]
-            if words:
-                lattice = Lattice(tree, words)
-                share = lattice.expected(table, np.array([row_of.get(n, 0) for n in names])[groups])
-                share *= np.bincount(codes, minlength=len(words))[lattice.word]
-                for g in range(len(names)):
-                    mine = groups[lattice.word] == g
-                    total = np.bincount(lattice.found[mine], share[mine])
-                    row = int(np.argmax(group == g))
-                    ids[row] = np.flatnonzero(total)
-                    values[row] = total[ids[row]]
-            return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))], fields=list(found))
-
-        for texts, languages in batches:
-            yield in_slices(of_slice, texts, languages)
-
-    return counts
+
+    def expected(tree: Pieces, counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for language, words in counts.items():
+            row = model.languages.index(language) if model else 0
+            total, names = np.zeros(len(pieces)), list(words)
+            for start in range(0, len(names), AT_ONCE):
+                some = names[start : start + AT_ONCE]
+                lattice = Lattice(tree, some)
+                shares = lattice.expected(table, np.full(len(some), row)) * np.array([words[w] for w in some])[lattice.word]
+                total += np.bincount(lattice.found, shares, len(pieces))
+            found = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(total[found])], ["language", "piece", "count"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, counts = Pieces(pieces), defaultdict(Counter)
+
+        def add(texts: pa.Array, languages: pa.Array) -> pa.Array:
+            for language in pc.unique(languages).to_pylist():
+                words, codes, _ = _distinct(texts.filter(pc.equal(languages, language)))
+                counts[language].update(dict(zip(words, np.bincount(codes, minlength=len(words)).tolist())))
+            return pa.nulls(len(texts))
+
+        for batch in batches:
+            in_slices(add, batch["text"], batch["language"])
+            if sum(map(len, counts.values())) > REMEMBERED:
+                yield from expected(tree, counts)
+                counts.clear()
+        yield from expected(tree, counts)
+
+    return count
 
 
 def fit(docs: DataFrame, text: str, language: str, model: bytes) -> Model:
@@ -200,12 +202,11 @@ def fit(docs: DataFrame, text: str, language: str, model: bytes) -> Model:
     rows = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(F.lower(text).alias("text"), F.col(language).alias("language"))
     learned = None
     for _ in range(ROUNDS):
-        counted = rows.select("language", _counted(pieces, learned)("text", "language").alias("c")).where(F.size("c.pieces") > 0)
-        each = counted.select("language", F.explode(F.arrays_zip("c.pieces", "c.counts")).alias("c")).groupBy("language", "c.pieces")
-        sums = each.agg(F.sum("c.counts").alias("count")).toArrow()
+        counted = rows.mapInArrow(_counter(pieces, learned), "language string, piece long, count double")
+        sums = counted.groupBy("language", "piece").agg(F.sum("count").alias("count")).toArrow()
         languages = sorted(set(sums["language"].to_pylist()))
         counts = np.zeros((len(languages), len(pieces)))
-        counts[np.searchsorted(languages, sums["language"].to_pylist()), sums["pieces"].to_numpy()] = sums["count"].to_numpy()
+        counts[np.searchsorted(languages, sums["language"].to_pylist()), sums["piece"].to_numpy()] = sums["count"].to_numpy()
         shared = counts.sum(0) + 0.5
         own = counts + SHARED * shared / shared.sum()
         learned = Model(pieces, languages, own / own.sum(1, keepdims=True), counts.sum(1) / max(counts.sum(), 1))
@@ -227,10 +228,17 @@ def identify(text: Column, model: Model) -> Column:
     @arrow_udf("struct<language: string, score: double>")
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tree = Pieces(model.pieces)
+        known: dict[bytes, np.ndarray] = {}
 
         def of_slice(texts: pa.Array) -> pa.Array:
-            words, codes, bounds, _ = _distinct(texts)
-            logs = Lattice(tree, words).log_chances(model.chances) if words else np.zeros((0, len(model.languages)))
+            words, codes, bounds = _distinct(texts)
+            if len(known) > REMEMBERED:
+                known.clear()
+            new = [w for w in words if w not in known]
+            for start in range(0, len(new), AT_ONCE):
+                some = new[start : start + AT_ONCE]
+                known.update(zip(some, Lattice(tree, some).log_chances(model.chances)))
+            logs = np.array([known[w] for w in words]).reshape(-1, len(model.languages))
             text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
             totals = np.column_stack([np.bincount(text_of, column[codes], len(texts)) for column in logs.T]) + np.log(model.shares)
             first = totals.argmax(1)
