@@ -28,27 +28,18 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_means(prices: DataFrame) -> DataFrame:
     """One implied mean per (name, market) of the eight season markets.
 
-    A repeated (name, market) uses its first offer in document order.  The
-    solver runs once per distinct (model, line, over, under).
+    A repeated (name, market) uses its first offer in document order, and the
+    solver runs on these rows, of which a player has at most eight.
     """
     first = prices.groupBy("name", "market").agg(
         F.min_by(F.struct("line", "over_odds", "under_odds"), F.struct("offer_ordinal", "file_name")).alias("p")
     ).select("name", "market", "p.*")
     models = F.broadcast(rules.season_models(prices.sparkSession))
     routed = first.join(models, "market")
-    keys = ["model", "line", "over_odds", "under_odds"]
-    distinct = routed.select(*keys).distinct()
     pu = odds.fair_under(F.col("over_odds"), F.col("under_odds"))
     sigma = F.when(F.col("model") == "normal", F.col("line") * rules.SEASON_SIGMA_SHARE)
-    solved = distinct.select(
-        *keys,
-        solvers.implied_struct(F.col("model"), F.col("line"), pu, sigma, F.lit(None), rules.POISSON_MAX_RATE)[
-            "mean_outcome"
-        ].alias("mean_outcome"),
-    )
-    # A NULL line or price has no mean, so a plain equi join on the keys
-    # leaves those rows NULL through the outer side.
-    return routed.join(solved, keys, "left").select("name", "market", "model", "mean_outcome")
+    solved = solvers.implied_struct(F.col("model"), F.col("line"), pu, sigma, F.lit(None), rules.POISSON_MAX_RATE)
+    return routed.select("name", "market", "model", solved["mean_outcome"].alias("mean_outcome"))
 
 
 def weighted_scores(means: DataFrame) -> DataFrame:
@@ -80,22 +71,16 @@ def pivot(means: DataFrame) -> DataFrame:
     return wide.select("name", *[F.col(f"`{m}`").alias(f"{_slug(m)}_mean") for m in rules.SEASON_MARKETS])
 
 
-def rollup(means: DataFrame, scores: DataFrame) -> DataFrame:
+def rollup(scores: DataFrame) -> DataFrame:
     """Per (name, scoring_system): has_<market> flags and the total, rounded
-    to one decimal with halves to even (NULL when no market has a score)."""
-    flags = means.groupBy("name").agg(
-        *[
-            F.coalesce(F.bool_or((F.col("market") == m) & F.col("mean_outcome").isNotNull()), F.lit(False)).alias(
-                f"has_{_slug(m)}"
-            )
-            for m in rules.SEASON_MARKETS
-        ]
-    )
-    totals = scores.groupBy("name", "scoring_system").agg(F.sum("weighted_score").alias("_total"))
-    return totals.join(flags, "name").select(
-        "name", "scoring_system", *[f"has_{_slug(m)}" for m in rules.SEASON_MARKETS],
-        round_half_even(F.col("_total"), 1).alias("total_points"),
-    )
+    to one decimal with halves to even (NULL when no market has a score).
+
+    Every market has a weight in every system, so it has a score where it has a mean.
+    """
+    scored = F.col("weighted_score").isNotNull()
+    flags = [F.bool_or((F.col("market") == m) & scored).alias(f"has_{_slug(m)}") for m in rules.SEASON_MARKETS]
+    total = round_half_even(F.sum("weighted_score"), 1).alias("total_points")
+    return scores.groupBy("name", "scoring_system").agg(*flags, total)
 
 
 def projection(scores: DataFrame) -> DataFrame:
@@ -133,8 +118,7 @@ def season_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player and scoring system: market flags and the season total."""
-    means = season_market_means(spark, data_dir)
-    return rollup(means, weighted_scores(means))
+    return rollup(season_weighted_score(spark, data_dir))
 
 
 def write_season_reports(projected: DataFrame, out_dir: str) -> str:

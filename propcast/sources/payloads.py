@@ -28,14 +28,20 @@ SEASON_PREFIX = "season-"
 def parse(payloads: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed body) and ``parsed`` (whether it is usable).
 
-    A body is usable if it is a JSON object whose eventGroup is an object.
-    Fields of an unexpected type do not make it corrupt.  The one-element
-    explode keeps later filters on ``parsed`` from parsing the body again.
+    A body is usable if it is one JSON object, with nothing after it, whose
+    eventGroup is an object.  Fields of an unexpected type do not make it corrupt.
+    The parser stops at the end of an object, so the body is read as the only
+    element of a list, which shows whether anything follows.
     """
-    doc = F.from_json("body", PAYLOAD_DDL, {"mode": "PERMISSIVE"})
-    return payloads.select("*", F.explode(F.array(doc)).alias("doc")).withColumn(
-        "parsed", F.coalesce(F.col("doc.eventGroup").isNotNull(), F.lit(False))
-    )
+    listed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<struct<{PAYLOAD_DDL}>>", {"mode": "PERMISSIVE"})
+    docs = payloads.select("*", once(listed).alias("_docs"))
+    doc = F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0)))
+    return docs.withColumn("doc", doc).drop("_docs").withColumn("parsed", F.coalesce(F.col("doc.eventGroup").isNotNull(), F.lit(False)))
+
+
+def once(value: Column) -> Column:
+    """A generator of the value alone: what uses the column later does not compute the value again."""
+    return F.explode(F.array(value))
 
 
 def parsed_only(payloads: DataFrame) -> DataFrame:
@@ -210,30 +216,47 @@ def game_status(parsed: DataFrame) -> DataFrame:
     )
 
 
-def outcome_event_left_join(parsed: DataFrame) -> DataFrame:
-    """Weekly outcomes with their event's name, teams and start; outcomes
-    whose event is missing keep NULLs.  A file listing an event twice uses
-    the first listing.
+def events_by_id(doc: Column) -> Column:
+    """Map from event id to event; of several with one id the first counts."""
+    events = F.filter(_arr(doc["eventGroup"]["events"]), lambda e: e["eventId"].isNotNull())
+    ids = F.transform(events, lambda e: e["eventId"])
+    first = F.filter(events, lambda e, i: F.array_position(ids, e["eventId"]) == i + 1)
+    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["eventId"], e)))
+
 
-    Both sides come from the same file, so the join key includes file_name;
-    the event side is one row per (file, event) after the dedup.
+def offers_with_events(parsed: DataFrame, *keep: str) -> DataFrame:
+    """:func:`offers` with the ``event`` of each, NULL if the file does not hold it.
+
+    An offer and its event come in one document, so they are matched inside its
+    row; nothing is joined or shuffled.
     """
-    weekly = weekly_feeds(parsed)
-    outs = outcomes_flatten(weekly)
-    first_event = (
-        events_table(weekly)
-        .where(F.col("event_id").isNotNull())
-        .groupBy("file_name", "event_id")
-        .agg(F.min_by(F.struct("event_name", "team1_name", "team2_name", "start_date"), "event_index").alias("ev"))
+    known = parsed.select("file_name", *keep, "doc", once(events_by_id(F.col("doc"))).alias("events"))
+    matched = F.transform(
+        offer_rows(F.col("doc")), lambda o: F.struct(o.alias("o"), F.try_element_at("events", o["offer"]["eventId"]).alias("event"))
     )
-    joined = outs.join(first_event, ["file_name", "event_id"], "left")
-    return joined.select(
-        "file_name", "category_id", "subcategory_id", "offer_ordinal", "outcome_index", "outcome_label",
-        "odds_american", "line", "event_id",
-        F.col("ev.event_name").alias("event_name"),
-        F.col("ev.team1_name").alias("team1_name"),
-        F.col("ev.team2_name").alias("team2_name"),
-        F.col("ev.start_date").alias("start_date"),
+    rows = known.select("file_name", *keep, F.posexplode(matched).alias("offer_ordinal", "m"))
+    return rows.select("file_name", *keep, F.col("offer_ordinal").cast("int").alias("offer_ordinal"), "m.o.*", "m.event")
+
+
+def outcome_event_left_join(parsed: DataFrame) -> DataFrame:
+    """Weekly outcomes with their event's name, teams and start; outcomes
+    whose event is missing keep NULLs.  A file listing an event twice uses
+    the first listing."""
+    rows = offers_with_events(weekly_feeds(parsed)).select("*", F.posexplode("offer.outcomes").alias("outcome_index", "outcome"))
+    return rows.select(
+        "file_name",
+        "category_id",
+        "subcategory_id",
+        "offer_ordinal",
+        F.col("outcome_index").cast("int").alias("outcome_index"),
+        F.col("outcome.label").alias("outcome_label"),
+        F.col("outcome.oddsAmerican").alias("odds_american"),
+        number_or_null(F.col("outcome.line")).alias("line"),
+        F.col("offer.eventId").alias("event_id"),
+        F.col("event.name").alias("event_name"),
+        F.col("event.team1.name").alias("team1_name"),
+        F.col("event.team2.name").alias("team2_name"),
+        F.col("event.startDate").alias("start_date"),
     )
 
 
@@ -297,44 +320,39 @@ def number_or_null(text: Column) -> Column:
 
 
 def newest_file_per_feed(parsed: DataFrame) -> DataFrame:
-    """Per feed, only the parsable file with the greatest 14-digit stamp."""
-    stamped = parsed.withColumn("_stamp", filename_stamp(F.col("file_name")))
-    newest = stamped.groupBy("feed").agg(F.max("_stamp").alias("_stamp"))
-    return stamped.join(newest, ["feed", "_stamp"]).drop("_stamp")
+    """Per feed, only the parsable file with the greatest 14-digit stamp (then the greatest name), parsed again.
+
+    Spark keeps one body per feed and task before it shuffles, so the payloads are
+    read once and only the few newest ones move.
+    """
+    order = F.struct(filename_stamp(F.col("file_name")), "file_name")
+    newest = parsed.groupBy("feed").agg(F.max_by(F.struct("file_name", "body"), order).alias("n"))
+    return parsed_only(newest.select("feed", "n.*"))
 
 
 def season_offer_prices(parsed: DataFrame) -> DataFrame:
-    """Season prices: each offer of the newest file per season feed joined to
-    its event of the same file for the player name, with line and prices.
+    """Season prices: each offer of the newest file per season feed with its
+    event's name as the player name, line and prices; offers without an event
+    in their file are left out.
 
     Over and under are the outcomes labelled 'Over ...' and 'Under ...' in
     whatever order; the line is the number after 'Over '.  Odds text is
     normalised (a zero price stays 0 and prices nothing downstream).
     """
-    newest = newest_file_per_feed(season_feeds(parsed))
-    offs = offers(newest, "feed")
-    events = newest.select("file_name", F.explode(F.col("doc.eventGroup.events")).alias("e")).select(
-        "file_name", F.col("e.eventId").alias("event_id"), F.col("e.name").alias("name")
-    )
-    first_event = events.where(F.col("event_id").isNotNull()).groupBy("file_name", "event_id").agg(
-        F.min("name").alias("name")
-    )
+    priced = offers_with_events(newest_file_per_feed(season_feeds(parsed)), "feed").where("event is not null")
     outs = F.col("offer.outcomes")
     over = F.get(F.filter(outs, lambda o: o["label"].startswith("Over ")), 0)
     under = F.get(F.filter(outs, lambda o: o["label"].startswith("Under ")), 0)
-    priced = offs.select(
+    return priced.select(
         "feed",
         "file_name",
         "offer_ordinal",
-        F.col("offer.eventId").alias("event_id"),
+        F.col("event.name").alias("name"),
         F.col("subcategory_name").alias("market"),
         number_or_null(F.substring(over["label"], 6, 1 << 30)).alias("line"),
         odds.parse_american(over["oddsAmerican"]).alias("over_odds"),
         odds.parse_american(under["oddsAmerican"]).alias("under_odds"),
     )
-    return priced.join(first_event, ["file_name", "event_id"]).select(
-        "feed", "file_name", "offer_ordinal", "name", "market", "line", "over_odds", "under_odds"
-    )
 
 
 def event_count(doc: Column) -> Column:

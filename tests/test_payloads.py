@@ -88,6 +88,53 @@ def test_fields_of_another_type_lose_nothing(spark):
     assert wide["outcomes[0]_participants[1]_name"] == "B" and wide["tags"] == '["a"]'
 
 
+@pytest.mark.parametrize(
+    "body, usable",
+    [
+        ('{"eventGroup": {}}', True),
+        (' \n{"eventGroup": {"events": []}, "other": [1]}\n', True),
+        ('{"eventGroup": {}} xyz', False),
+        ('{"eventGroup": {}}, {"eventGroup": {}}', False),
+        ('{"eventGroup": {}}{"eventGroup": {}}', False),
+        ('[{"eventGroup": {}}]', False),
+        ('{"eventGroup": []}', False),
+        ("null", False),
+        (None, False),
+    ],
+)
+def test_only_whole_objects_are_usable(spark, body, usable):
+    row = P.parse(spark.createDataFrame([("a", body)], "file_name string, body string")).first()
+    assert row.parsed is usable
+
+
+def test_offers_meet_events_of_their_own_file(spark):
+    # Two files with equal event ids; in the first one an id occurs twice and one offer has no event.
+    event = lambda key, name, team: {"eventId": key, "name": name, "startDate": "d", "team1": {"name": team}, "team2": None}
+    offer = lambda key, label: {"eventId": key, "outcomes": [{"label": label, "oddsAmerican": "\u2212110", "line": 2.5}, {"label": "Under 7"}]}
+    body = lambda events, offers: json.dumps(
+        {"eventGroup": {"events": events, "offerCategories": [{"offerCategoryId": 1, "offerSubcategoryDescriptors": [{"name": "m", "offerSubcategory": {"offers": [offers, []]}}]}]}}
+    )
+    first = body([event(1, "A", "x"), event(1, "B", "y"), event(None, "C", "z")], [offer(1, "Over 7.5"), offer(9, "Over 1"), offer(None, "Over")])
+    second = body([event("1", "D", "w"), None], [offer("1", "Over x")])
+    rows = [("w_20240901120000.json", "w", first), ("v_20240901120000.json", "v", second)]
+    rows += [("season-s_20240901120000.json", "season-s", second), ("season-s_20240902120000.json", "season-s", first), ("season-s_20240903120000.json", "season-s", "cut")]
+    parsed = P.parsed_only(spark.createDataFrame(rows, "file_name string, feed string, body string"))
+    got = [(r.file_name[0], r.offer_ordinal, r.outcome_index, r.event_id, r.event_name, r.team1_name, r.team2_name) for r in P.outcome_event_left_join(parsed).collect()]
+    assert sorted(got, key=str) == [
+        ("v", 0, 0, "1", "D", "w", None),
+        ("v", 0, 1, "1", "D", "w", None),
+        ("w", 0, 0, "1", "A", "x", None),
+        ("w", 0, 1, "1", "A", "x", None),
+        ("w", 1, 0, "9", None, None, None),
+        ("w", 1, 1, "9", None, None, None),
+        ("w", 2, 0, None, None, None, None),
+        ("w", 2, 1, None, None, None, None),
+    ]
+    assert [tuple(r) for r in P.season_offer_prices(parsed).collect()] == [("season-s", "season-s_20240902120000.json", 0, "A", "m", 7.5, -110, None)]
+    split = {(r.file_name[9:17], r.offer_ordinal, r.outcome_index): (r.side, r.line) for r in P.label_split(parsed).collect()}
+    assert split[("20240902", 0, 0)] == ("Over", 7.5) and split[("20240902", 2, 0)] == ("Over", None) and split[("20240901", 0, 0)] == ("Over", None)
+
+
 def test_md5_and_change(spark, data_dir, payloads):
     md5 = ingest.payload_md5(spark, data_dir).toPandas()
     digests = {n: brute.md5_hex(b) for n, b in zip(payloads.file_name, payloads.body)}

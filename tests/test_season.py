@@ -117,3 +117,9 @@ def test_pivot_and_rollup_agree(spark, data_dir):
     for _, r in window.iterrows():
         t = sums[(r["name"], r["scoring_system"])]
         assert (np.isnan(t) and np.isnan(r["player_total"])) or r["player_total"] == pytest.approx(t)
+
+
+def test_season_jobs_read_the_payloads_once(spark, data_dir, capsys):
+    for job in (season.season_market_means, season.season_weighted_score, season.player_total_window, season.season_pivot, season.season_rollup):
+        job(spark, data_dir).explain()
+        assert capsys.readouterr().out.count("FileScan parquet") == 1, job.__name__
