@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propcast.session import fresh_dir
-from propcast.sources import storage
+from propcast.sources.keyed import KeyedTable
 from propcast.tables import read_table
 
 KEYS = ["participant_id"]
@@ -50,10 +50,14 @@ def participant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def participant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the update batches in ascending order to an empty dimension,
-    one new version folder per batch, and return the final version."""
+    """Apply the update batches in ascending order to an empty dimension and return its rows.
+
+    The batch numbers are the only thing that the driver collects.
+    """
     updates = read_table(spark, data_dir, "participant_updates").select(
         "batch_id", "participant_id", "participant_name", "participant_type", "updated_at"
     )
-    final = storage.versioned_upserts(spark, updates, KEYS, fresh_dir(spark, "participants"))
-    return spark.read.schema(updates.schema).parquet(final)
+    dimension = KeyedTable(spark, fresh_dir(spark, "participants"), updates.schema, KEYS)
+    for (number,) in updates.select("batch_id").distinct().orderBy("batch_id").collect():
+        dimension.apply(updates.where(F.col("batch_id") == number), number)
+    return dimension.read()

@@ -97,8 +97,3 @@ def season_models(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [(r[0], r[1]) for r in SEASON_MARKET_RULES], "market string, model string"
     )
-
-
-def small(df: DataFrame) -> DataFrame:
-    """Broadcast hint for the fixed-size rule tables above (at most 24 rows)."""
-    return F.broadcast(df)
