@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from propcast.functions.stamps import filename_stamp, seconds_between, stamp_to_timestamp
 from propcast.operators import json_tree
-from propcast.schemas import OFFERS_SCHEMA
+from propcast.operators.skew import with_key_counts
+from propcast.schemas import OFFERS_COLUMNS, OFFERS_SCHEMA
 from propcast.session import fresh_dir
 from propcast.sources import payloads as P
 from propcast.sources import storage
@@ -36,21 +37,19 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_into(payloads: DataFrame, table_path: str, quarantine_path: str, staging_path: str) -> dict:
     """Land payloads in the offers table.
 
-    Steps: parse bodies with the declared schema; append corrupt files (with
-    their file name) to the quarantine table; flatten usable ones to the 15
-    offer columns; stage the run's rows as JSON Lines under one folder per
-    stamp; append them to the typed offers table.  The flattened rows are
-    written once to the staging area and the table append reads the staged
-    copy, so the payloads are parsed once.
+    Bodies are parsed once, with the declared schema, into a stored table of the
+    run.  From there corrupt files go to the quarantine table with their file
+    name, and the offer rows are staged as JSON Lines under one folder per stamp
+    and appended to the typed offers table.
     """
     spark = payloads.sparkSession
-    parsed = P.parse(payloads)
-    parsed.where(~F.col("parsed")).select(
-        "file_name", "feed", "landed_at", "body"
-    ).write.mode("append").parquet(quarantine_path)
-    rows = P.offers_flatten(parsed.where("parsed"))
+    run = fresh_dir(spark, "landed")
+    P.landed_rows(P.parse(payloads)).write.parquet(run)
+    landed = spark.read.parquet(run)
+    P.corrupt_payloads(landed).write.mode("append").parquet(quarantine_path)
+    rows = landed.where("parsed").select(*OFFERS_COLUMNS)
     storage.parsed_json_write(rows, staging_path)
-    storage.table_append(spark, storage.parsed_json_read(spark, staging_path), table_path)
+    storage.table_append(spark, rows, table_path)
     return {"table": table_path, "quarantine": quarantine_path, "staging": staging_path}
 
 
@@ -133,15 +132,9 @@ def filename_stamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_md5(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hex MD5 of every payload body and how many other files share it.
-
-    Copies are counted with a grouped aggregate joined back, not a window, so
-    a digest shared by a large share of files is combined map-side instead
-    of being gathered into one task.
-    """
+    """Hex MD5 of every payload body and how many other files share it."""
     digests = _payloads(spark, data_dir).select("file_name", F.md5(F.col("body")).alias("digest"))
-    counts = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("_n"))
-    return digests.join(counts, "digest").select("file_name", "digest", (F.col("_n") - 1).alias("same_as"))
+    return with_key_counts(digests, "digest").select("file_name", "digest", (F.col("key_count") - 1).alias("same_as"))
 
 
 def stored_path(file_name: F.Column) -> F.Column:

@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from propcast.functions import odds
 from propcast.functions.stamps import filename_stamp, stamp_to_timestamp
-from propcast.schemas import OFFERS_COLUMNS, PAYLOAD_DDL
+from propcast.schemas import PAYLOAD_DDL
 
 SEASON_PREFIX = "season-"
+#: What is kept of a payload that does not parse.
+CORRUPT_COLUMNS = ["file_name", "feed", "landed_at", "body"]
 
 
 def parse(payloads: DataFrame) -> DataFrame:
@@ -125,7 +127,30 @@ def offers_flatten(parsed: DataFrame) -> DataFrame:
         "file_name", "subcategory_id", "subcategory_name", "offer", "outcome",
         F.explode(F.col("outcome.participants")).alias("participant"),
     )
-    return rows.select(
+    return rows.select(*_offer_columns())
+
+
+def landed_rows(parsed: DataFrame) -> DataFrame:
+    """The rows of :func:`offers_flatten` and the corrupt payloads, in one pass.
+
+    Adds ``parsed`` and, for corrupt payloads only, file_name, feed, landed_at and
+    body, whose offer columns say nothing.
+    """
+    corrupt = ~F.col("parsed")
+    aside = [F.when(corrupt, F.col(c)).alias(f"corrupt_{c}") for c in CORRUPT_COLUMNS]
+    rows = parsed.select("file_name", "parsed", *aside, F.explode_outer(offer_rows(F.col("doc"))).alias("o"))
+    rows = rows.select("*", "o.*", F.explode_outer("o.offer.outcomes").alias("outcome"))
+    rows = rows.select("*", F.posexplode_outer("outcome.participants").alias("place", "participant"))
+    return rows.where(corrupt | F.col("place").isNotNull()).select("parsed", *(f"corrupt_{c}" for c in CORRUPT_COLUMNS), *_offer_columns())
+
+
+def corrupt_payloads(landed: DataFrame) -> DataFrame:
+    """The corrupt payloads of :func:`landed_rows` as they landed."""
+    return landed.where("not parsed").select(*(F.col(f"corrupt_{c}").alias(c) for c in CORRUPT_COLUMNS))
+
+
+def _offer_columns() -> list[Column]:
+    return [
         F.col("subcategory_id").alias("subcategory_subcategoryId"),
         _text(F.col("subcategory_name")).alias("subcategory_name"),
         _text(F.col("offer.label")).alias("offer_label"),
@@ -141,7 +166,7 @@ def offers_flatten(parsed: DataFrame) -> DataFrame:
         _text(F.col("participant.name")).alias("participant_name"),
         _text(F.col("participant.type")).alias("participant_type"),
         stamp_to_timestamp(filename_stamp(F.col("file_name"))).alias("timestamp"),
-    ).select(*OFFERS_COLUMNS)
+    ]
 
 
 def outcomes_flatten(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 import brute
 from oracle import assert_same_bag
+from propcast.operators import json_tree
 from propcast.plans import ingest
 from propcast.sources import payloads as P
 from propcast.sources import storage
@@ -54,6 +55,24 @@ def test_leaf_paths(spark, data_dir, payloads):
     assert_same_bag(ingest.json_flatten_paths(spark, data_dir), brute.leaf_paths(payloads, {"tags"}))
 
 
+def test_leaves_keep_numbers_and_key_order_as_written(spark):
+    text = '{"z": 0.0001, "a": [1e5, 12345678901.50, -0, true, null, "x"], "tags": {"b": 1.0E-4, "a": [{"é": null}, 2.50]}, "e": {}, "l": [[], [7]], "q": {"tags": "t"}}'
+    docs = spark.createDataFrame([(1, text, 0), (2, "[1]", 0), (3, None, 0), (4, '{"a": 1} x', 0), (5, '{"a": NaN}', 0)], "id long, doc string, path long")
+    rows = json_tree.json_flatten_paths(docs, ["tags"], "id", "doc").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, "z", "0.0001"),
+        (1, "a[0]", "1e5"),
+        (1, "a[1]", "12345678901.50"),
+        (1, "a[2]", "-0"),
+        (1, "a[3]", "true"),
+        (1, "a[4]", None),
+        (1, "a[5]", "x"),
+        (1, "tags", '{"b":1.0E-4,"a":[{"é":null},2.50]}'),
+        (1, "l[1][0]", "7"),
+        (1, "q.tags", '"t"'),
+    ]
+
+
 def test_archive_round_trip(spark, data_dir, payloads):
     got = ingest.raw_snapshot_write(spark, data_dir).toPandas()
     exp = sorted((f, brute.stamp_of(n), b) for f, n, b in zip(payloads.feed, payloads.file_name, payloads.body))
