@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propcast import rules
+from propcast.functions import odds
+from propcast.operators import board, players
 from propcast.session import fresh_dir
 from propcast.tables import read_table, sql_query
 
@@ -44,6 +46,67 @@ def actual_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_points(read_table(spark, data_dir, "player_weekly"))
 
 
+#: Everything that tells one price series from another.
+SERIES = ["offer_eventId", "subcategory_name", "offer_label", "outcome_label", "participant_name", "outcome_line"]
+
+
+def price_stretches(offers: DataFrame) -> DataFrame:
+    """One row per period in which a price stood unchanged.
+
+    A series has one price per stamp, the greatest if rows differ.  A stretch lasts
+    until the series' next stamp with another price; missed polls end nothing, and
+    late rows count at their own stamp.  Repeated rows are combined before the
+    shuffle, so a window holds at most one row per poll.
+    """
+    price = odds.parse_american("outcome_oddsAmerican", zero_is_null=True)
+    polls = offers.select(*SERIES, "timestamp", price.alias("odds")).where("odds is not null")
+    polls = polls.groupBy(*SERIES, "timestamp").agg(F.max("odds").alias("odds"))
+    series = Window.partitionBy(*SERIES)
+    ordered = series.orderBy("timestamp")
+    numbered = polls.select(
+        "*", F.row_number().over(ordered).alias("n"), F.count("*").over(series).alias("polls"), F.lag("odds").over(ordered).alias("before")
+    )
+    starts = numbered.where("before is null or before != odds")
+    count = F.coalesce(F.lead("n").over(ordered), F.col("polls") + 1) - F.col("n")
+    return starts.select(
+        *SERIES, "odds", F.col("timestamp").alias("valid_from"), F.lead("timestamp").over(ordered).alias("valid_to"), count.alias("poll_count")
+    )
+
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored polls condensed to the periods in which each price stood."""
+    return price_stretches(read_table(spark, data_dir, "price_offers"))
+
+
+def hit_rates(prices: DataFrame, positions: DataFrame, history: DataFrame) -> DataFrame:
+    """How often each player beat the current line in past games, beside the market's fair chance.
+
+    Games are those of the roster name and position that the price resolves to, each
+    counted once.  Players without games stay, with no rate.
+    """
+    value = None
+    for market, columns in rules.MARKET_STATISTICS.items():
+        total = sum((F.col(c).cast("double") for c in columns[1:]), F.col(columns[0]).cast("double"))
+        value = F.when(F.col("subcategory_name") == market, total) if value is None else value.when(F.col("subcategory_name") == market, total)
+    games = history.dropDuplicates(["player_id", "season", "week"]).withColumnsRenamed({"position": "played", "player_display_name": "player"})
+    priced = prices.where(F.col("subcategory_name").isin(*rules.MARKET_STATISTICS)).join(positions, "participant_name", "left")
+    met = priced.join(games, (F.col("resolved_name") == F.col("player")) & (F.col("position") == F.col("played")), "left").withColumn("value", value)
+    counted = met.groupBy("participant_name", "subcategory_name", "position", "outcome_line", "over_odds", "under_odds").agg(
+        F.count("value").alias("games"), F.count_if(F.col("value") > F.col("outcome_line")).alias("overs")
+    )
+    fair = odds.fair_probabilities(F.col("over_odds"), F.col("under_odds"))["fair_over"]
+    rated = counted.withColumn("hit_rate", F.when(F.col("games") > 0, F.col("overs") / F.col("games"))).withColumn("fair_over", fair)
+    columns = ["participant_name", "subcategory_name", "position", "outcome_line", "games", "overs", "hit_rate", "fair_over"]
+    return rated.select(*columns, (F.col("hit_rate") - F.col("fair_over")).alias("edge"))
+
+
+def line_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines against the players' past games."""
+    offers, aliases, roster, games = (read_table(spark, data_dir, t) for t in ("price_offers", "name_aliases", "roster", "player_weekly"))
+    prices = board.current_price(board.latest_run_filter(offers))
+    return hit_rates(prices, players.player_positions(prices, aliases, roster), games)
+
+
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored market overview query over the tables."""
     return sql_query(spark, data_dir, MARKET_OVERVIEW)

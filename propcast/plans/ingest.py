@@ -10,7 +10,7 @@ read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propcast.functions.stamps import filename_stamp, seconds_between, stamp_to_timestamp
@@ -142,17 +142,17 @@ def stored_path(file_name: F.Column) -> F.Column:
     return F.concat(F.lit("raw/"), F.substring_index(file_name, "_", 1), F.lit("/"), file_name)
 
 
-def content_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_changes(payloads: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per payload: its digest, whether it was never stored (is_new) and
     whether the stored ETag differs from the digest (is_changed).
 
     A missing stored object reports is_changed false; multipart ETags never
     equal a digest.
     """
-    digests = _payloads(spark, data_dir).select(
+    digests = payloads.select(
         "file_name", F.md5(F.col("body")).alias("digest"), stored_path(F.col("file_name")).alias("path")
     )
-    manifest = read_table(spark, data_dir, "object_manifest").select(
+    manifest = manifest.select(
         "path", F.expr("btrim(etag, '\"')").alias("stored_digest"), F.lit(True).alias("_stored")
     )
     joined = digests.join(manifest, "path", "left")
@@ -165,6 +165,61 @@ def content_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def content_change_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads that were never stored or differ from what was stored."""
+    return stored_changes(_payloads(spark, data_dir), read_table(spark, data_dir, "object_manifest"))
+
+
+def longest_gaps(stamps: DataFrame) -> DataFrame:
+    """Per feed the newest stamp and the most seconds between neighbouring ones (NULL with fewer than two).
+
+    Gaps are taken within days first and then between days, so that no task sorts
+    all stamps of a feed.
+    """
+    day = F.to_date("snapshot_ts").alias("day")
+    stamps = stamps.where("snapshot_ts is not null").select("feed", "snapshot_ts", day).distinct()
+    before = F.lag("snapshot_ts").over(Window.partitionBy("feed", "day").orderBy("snapshot_ts"))
+    gap = seconds_between(before, F.col("snapshot_ts"))
+    days = stamps.withColumn("gap", gap).groupBy("feed", "day").agg(F.max("gap").alias("gap"), F.min("snapshot_ts").alias("first"), F.max("snapshot_ts").alias("last"))
+    night = seconds_between(F.lag("last").over(Window.partitionBy("feed").orderBy("day")), F.col("first"))
+    return days.withColumn("night", night).groupBy("feed").agg(
+        F.max("last").alias("last_snapshot"), F.max(F.greatest("gap", "night")).cast("bigint").alias("max_gap_seconds")
+    )
+
+
+def feed_report(payloads: DataFrame, manifest: DataFrame, routes: DataFrame, league: str) -> DataFrame:
+    """One row per feed that the league's catalog expects or that has landed: how
+    many files it has, how many are corrupt, never stored or changed since, and how
+    regularly it arrives.  A feed without files is silent: all its counts are 0."""
+    season = F.col("horizon") == "season"
+    slug = F.when(season, F.concat(F.lit(P.SEASON_PREFIX), "subcategory_name")).otherwise(F.col("category_name"))
+    expected = routes.where(F.col("group_name") == league).select(slug.alias("feed")).where("feed is not null").distinct()
+    parsed = P.parse(payloads).select("file_name", "feed", "parsed")
+    files = parsed.join(stored_changes(payloads, manifest), "file_name")
+    stamp = stamp_to_timestamp(filename_stamp(F.col("file_name")))
+    counts = files.groupBy("feed").agg(
+        F.count("*").alias("file_count"),
+        F.count_if(~F.col("parsed")).alias("corrupt_count"),
+        F.count_if("is_new").alias("unstored_count"),
+        F.count_if("is_changed").alias("changed_count"),
+    )
+    gaps = longest_gaps(parsed.where("parsed").select("feed", stamp.alias("snapshot_ts")))
+    feeds = counts.join(gaps, "feed", "left").join(expected.withColumn("in_catalog", F.lit(True)), "feed", "full")
+    none = F.lit(0).cast("bigint")
+    return feeds.select(
+        "feed",
+        F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
+        *(F.coalesce(c, none).alias(c) for c in ("file_count", "corrupt_count", "unstored_count", "changed_count")),
+        "last_snapshot",
+        "max_gap_seconds",
+    )
+
+
+def feed_health(spark: SparkSession, data_dir: str, league: str = "Pro Football") -> DataFrame:
+    """Silent, corrupt, unarchived and interrupted feeds of a league."""
+    return feed_report(_payloads(spark, data_dir), read_table(spark, data_dir, "object_manifest"), feed_route(spark, data_dir), league)
+
+
 def events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event of each usable payload."""
     return P.events_table(_parsed(spark, data_dir))

@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propcast import rules
+from propcast.operators.players import alias_lookup
 from propcast.session import fresh_dir
 from propcast.sources.keyed import KeyedTable
 from propcast.tables import read_table
@@ -49,6 +51,32 @@ def participant_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_from_offers(read_table(spark, data_dir, "price_offers"))
 
 
+def crosswalk(dimension: DataFrame, aliases: DataFrame, roster: DataFrame) -> DataFrame:
+    """Roster player of each participant, looked up by name through the alias map.
+
+    Only a name with exactly one player at a fantasy position is matched; namesakes
+    make it ambiguous.  Empty names match nothing.
+    """
+    candidates = roster.where(F.col("position").isin(*rules.FANTASY_POSITIONS)).groupBy("display_name")
+    candidates = candidates.agg(F.count("*").cast("int").alias("found"), F.max("player_id").alias("player"))
+    named = dimension.join(alias_lookup(aliases), F.col("participant_name") == F.col("sportsbook_name"), "left")
+    name = F.when(F.col("participant_name") != "", F.coalesce("roster_name", "participant_name"))
+    met = named.withColumn("looked_up", name).join(candidates, F.col("looked_up") == F.col("display_name"), "left")
+    found = F.coalesce("found", F.lit(0))
+    return met.select(
+        "participant_id",
+        "participant_name",
+        F.when(found == 1, F.col("player")).alias("player_id"),
+        found.alias("candidate_count"),
+        F.when(found == 0, "unmatched").when(found == 1, "matched").otherwise("ambiguous").alias("status"),
+    )
+
+
+def player_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links sportsbook participant ids to roster player ids."""
+    return crosswalk(participant_dimension(spark, data_dir), read_table(spark, data_dir, "name_aliases"), read_table(spark, data_dir, "roster"))
+
+
 def participant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the update batches in ascending order to an empty dimension and return its rows.
 

@@ -42,6 +42,17 @@ WEEKLY_MARKET_RULES = [
 ]
 MODELLED_MARKETS = [r[0] for r in WEEKLY_MARKET_RULES]
 
+# Columns of the weekly statistics that add up to what a market counts.
+MARKET_STATISTICS = {
+    "TD Scorer": ["rushing_tds", "receiving_tds"],
+    "Receptions": ["receptions"],
+    "Pass TDs O/U": ["passing_tds"],
+    "Interceptions O/U": ["interceptions"],
+    "Rush Yards O/U": ["rushing_yards"],
+    "Rec Yards O/U": ["receiving_yards"],
+    "Pass Yards O/U": ["passing_yards"],
+}
+
 # Points for clearing a bonus threshold (100 rushing/receiving, 300 passing yards).
 BONUS_POINTS = 3.0
 GAMMA_BONUS_YARDS = 100.0
