@@ -1,77 +1,10 @@
-"""Closed-form special functions as Spark column expressions.
-
-Spark SQL has no log-gamma, digamma or trigamma, so they are built here from
-elementary built-ins and stay inside whole-stage code generation.  They serve
-the gamma likelihood fit, which evaluates them on per-group sums.  The
-iterative root finders of the pricing models are in :mod:`solvers`.
-"""
+"""Rounding as reports need it."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LN_SQRT_2PI = 0.5 * math.log(2.0 * math.pi)
-
-
-def _shift_terms(z: Column, fn) -> Column:
-    out = fn(z)
-    for i in range(1, 6):
-        out = out + fn(z + float(i))
-    return out
-
-
-def lgamma(z: Column) -> Column:
-    """ln Gamma(z) for z > 0: Stirling's series at z + 6, shifted back."""
-    w = z + 6.0
-    w2 = w * w
-    stirling = (
-        (w - 0.5) * F.log(w)
-        - w
-        + LN_SQRT_2PI
-        + 1.0 / (12.0 * w)
-        - 1.0 / (360.0 * w * w2)
-        + 1.0 / (1260.0 * w * w2 * w2)
-        - 1.0 / (1680.0 * w * w2 * w2 * w2)
-    )
-    return stirling - _shift_terms(z, F.log)
-
-
-def digamma(z: Column) -> Column:
-    """psi(z) for z > 0 by the asymptotic series at z + 6."""
-    w = z + 6.0
-    w2 = w * w
-    w4 = w2 * w2
-    asym = (
-        F.log(w)
-        - 0.5 / w
-        - 1.0 / (12.0 * w2)
-        + 1.0 / (120.0 * w4)
-        - 1.0 / (252.0 * w4 * w2)
-        + 1.0 / (240.0 * w4 * w4)
-        - 1.0 / (132.0 * w4 * w4 * w2)
-    )
-    return asym - _shift_terms(z, lambda t: 1.0 / t)
-
-
-def trigamma(z: Column) -> Column:
-    """psi'(z) for z > 0 by the asymptotic series at z + 6."""
-    w = z + 6.0
-    w2 = w * w
-    w3 = w2 * w
-    asym = (
-        1.0 / w
-        + 0.5 / w2
-        + 1.0 / (6.0 * w3)
-        - 1.0 / (30.0 * w3 * w2)
-        + 1.0 / (42.0 * w3 * w2 * w2)
-        - 1.0 / (30.0 * w3 * w3 * w3)
-        + 5.0 / (66.0 * w3 * w3 * w3 * w2)
-    )
-    return asym + _shift_terms(z, lambda t: 1.0 / (t * t))
-
 
 def round_half_even(x: Column, digits: int) -> Column:
     """Round to ``digits`` decimals, halves to even on the binary value (as
