@@ -83,10 +83,13 @@ def full_set(text: Column, size: int) -> Column:
 def inverted_lists(classes: DataFrame, share: float) -> DataFrame:
     """``value``, ``id``, ``n``, ``values`` and ``listed`` (length of the list) of lists with two classes at least.
 
-    A set that fits into its sketch needs as many values as it can have without
-    a partner, plus one; then some shared value is among them.
+    A set whose partners all fit into their sketches needs as many values as it can
+    have without a partner, plus one; then some shared value is among them.  Around
+    the size of a sketch one of two partners may fit and the other not, so such sets
+    are listed under all their values.
     """
-    room = F.when(F.col("n") > SKETCH, LISTED).otherwise(F.floor(F.round((1 - share) * F.col("n"), 6)) + 1)
+    prefix = F.floor(F.round((1 - share) * F.col("n"), 6)) + 1
+    room = F.when(F.col("n") * share > SKETCH, LISTED).when(F.col("n") > SKETCH * share, SKETCH).otherwise(prefix)
     entries = classes.select("id", "n", room.alias("room"), F.size("values").alias("k"), F.explode("values").alias("value"))
     often = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = entries.join(often, "value")
