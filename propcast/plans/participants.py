@@ -85,7 +85,7 @@ def participant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_table(spark, data_dir, "participant_updates").select(
         "batch_id", "participant_id", "participant_name", "participant_type", "updated_at"
     )
-    dimension = KeyedTable(spark, fresh_dir(spark, "participants"), updates.schema, KEYS)
+    dimension = KeyedTable(spark, fresh_dir(spark, "participants"), updates.schema, KEYS, buckets=4)
     for (number,) in updates.select("batch_id").distinct().orderBy("batch_id").collect():
         dimension.apply(updates.where(F.col("batch_id") == number), number)
     return dimension.read()
