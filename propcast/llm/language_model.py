@@ -7,12 +7,16 @@ words before it.  The attention model spells words out of subwords in their
 context, which also covers words that no training text holds.  A word's chance is
 a mixture of both.
 
+The attention model starts from a few texts and then learns from all training texts:
+each task reads its share and reports sums, which Spark adds up by subword.
+
 Texts are dealt to chunks of a few thousand.  A chunk sends each of its distinct
 words once, not every occurrence, and gets the corpus counts back the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +25,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propcast.llm.attention import Model, log_probabilities, train
+from propcast.llm.attention import REPORTED, Learner, Model, log_probabilities, merged, train, widened
 from propcast.llm.pieces import PartEncoder
+from propcast.llm.stored import kept
 from propcast.llm.texts import Spans, gather, words
 
 #: Texts per chunk.
 CHUNK = 3500
+#: Texts from which one copy of the attention model learns.
+PART = 30_000
 #: Share of a word's chance that comes from the corpus counts.
 COUNTED = 0.8
 #: Groups of texts with word counts of their own, and frequent words that tell them apart.
 REGISTERS, FREQUENT = 6, 200
-#: Words whose pieces are scored at once.
-WORDS_AT_ONCE = 60_000
+#: Words whose pieces are scored at once, and bytes of text that are learned from at once.
+WORDS_AT_ONCE, TEXT_AT_ONCE = 60_000, 1 << 20
 #: Hashes that stand for the end of a text, for all tokens and for the number of distinct ones.
 END, ALL, DISTINCT = -1, -2, -3
 
@@ -91,15 +98,39 @@ def learn_registers(found: Spans, rounds: int = 40, seed: int = 3) -> Registers:
     return Registers(frequent, np.log(chances))
 
 
-def fit(sample: DataFrame, piece_model: bytes) -> tuple[Registers, Model]:
-    """Registers and attention model of the texts of a bounded sample with a column ``text``."""
-    texts = pc.fill_null(sample.orderBy(F.xxhash64("text")).toArrow()["text"].combine_chunks(), "")
-    found = words(texts)
+def start(sample: DataFrame, piece_model: bytes) -> tuple[Registers, Model]:
+    """Registers, and an attention model to start from, of a few texts with a column ``text``."""
+    found = words(pc.fill_null(sample.orderBy(F.xxhash64("text")).toArrow()["text"].combine_chunks(), ""))
     speller = Speller(piece_model)
+    ids, bounds = _spelled(found, speller)
+    return learn_registers(found), train(ids, bounds, speller.size)
+
+
+def _spelled(found: Spans, speller: Speller) -> tuple[np.ndarray, np.ndarray]:
+    """Joined piece ids of some texts, and where each text's pieces begin."""
     _, first, codes = np.unique(found.hashes, return_index=True, return_inverse=True)
     ids, lengths = gather(*speller.spell([w.lower() for w in found.strings(first)]), codes)
-    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-    return learn_registers(found), train(ids, ends[found.bounds], speller.size)
+    return ids, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)[found.bounds]
+
+
+def learn(texts: DataFrame, first: Model, piece_model: bytes) -> Model:
+    """Adjust an attention model to every text of a column ``text``, in parallel."""
+    first, names = widened(first), [f"v{i}" for i in range(REPORTED)]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, speller = Learner(first), Speller(piece_model)
+        for batch in batches:
+            column = pc.fill_null(batch["text"], "")
+            for a, b in _runs(np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy())]), TEXT_AT_ONCE):
+                learner.learn(*_spelled(words(column.slice(a, b - a)), speller))
+        rows, sums = learner.report()
+        for a in range(0, len(rows), 2000):
+            yield pa.RecordBatch.from_arrays([pa.array(rows[a : a + 2000], pa.int32()), *map(pa.array, sums[a : a + 2000].T.copy())], ["row", *names])
+
+    parts = texts.coalesce(-(-max(texts.count(), 1) // PART))
+    reports = parts.mapInArrow(read, ", ".join(["row int", *(f"{n} float" for n in names)]))
+    sums = reports.groupBy("row").agg(*(F.sum(n).cast("float").alias(n) for n in names)).toArrow()
+    return merged(first, sums["row"].to_numpy(), np.column_stack([sums[n].to_numpy() for n in names]))
 
 
 def _texts_of(group: pa.Table) -> pa.Array:
@@ -161,8 +192,8 @@ def score_texts(
         F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"), F.pmod(F.xxhash64(F.col(key)), F.lit(chunks)).cast("int").alias("chunk")
     ).repartition("chunk")
     columns = [f"n{r}" for r in range(REGISTERS)]
-    local = dealt.groupBy("chunk").applyInArrow(lambda group: _distinct_words(group, registers), f"chunk int, word long, {_by_register()}")
-    corpus = local.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).where(" + ".join(columns) + " > 0")
+    local = kept(dealt.groupBy("chunk").applyInArrow(lambda group: _distinct_words(group, registers), f"chunk int, word long, {_by_register()}"))
+    corpus = kept(local.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).where(" + ".join(columns) + " > 0"))
     sums = corpus.agg(F.count("*").alias("distinct"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns))
     every = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk")
     size = sums.select(every, F.lit(ALL).cast("long").alias("word"), *columns)
@@ -192,7 +223,7 @@ def score_texts(
         seen = sums((count > 0)[codes]) + (ending > 0)
         base = sums(np.log10(count + 1.0)[codes]) + np.log10(ending + 1.0) - (lengths + 1) * np.log10(tokens + distinct + 1.0)
         total = np.zeros(group.num_rows)
-        for a, b in _runs(found.bounds):
+        for a, b in _runs(found.bounds, WORDS_AT_ONCE):
             own = codes[found.bounds[a] : found.bounds[b]]
             ids, spans = gather(pieces, starts, own)
             word_ends = np.concatenate([[0], np.cumsum(spans)]).astype(np.int64)
@@ -224,8 +255,8 @@ def score_texts(
     return scored.withColumnRenamed("key", key)
 
 
-def _runs(bounds: np.ndarray):
-    """Neighbouring texts with about WORDS_AT_ONCE words together."""
-    number = bounds[1:] // WORDS_AT_ONCE
+def _runs(bounds: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Neighbouring texts that are about ``size`` long together; a longer text stands alone or ends a run."""
+    number = bounds[1:] // size
     cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
     return [(a, b) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]

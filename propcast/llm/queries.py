@@ -14,9 +14,8 @@ from propcast.llm.texts import fold
 #: Labelled documents that each classifier learns from.
 QUALITY_ROWS = 6_000
 TOXICITY_ROWS = 20_000
-#: Documents from which the attention model's weights are learned; word counts come from all.
-ATTENTION_ROWS = 1_500
-
+#: Documents that give the attention model its first weights; it then learns from all.
+FIRST_ROWS = 1_500
 
 #: Texts that travel to Python at once; whole documents are long rows.
 ROWS_PER_BATCH = 1_000
@@ -37,9 +36,11 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a language model learned from six folds in seven."""
     docs, model = read(spark, data_dir, "documents"), piece_model()
     held_out = fold(F.col("doc_id"), 7) == 2
-    chosen = docs.where(~held_out).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(ATTENTION_ROWS)
+    chosen = docs.where(~held_out).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_ROWS)
     sample = docs.join(F.broadcast(chosen), "doc_id").select("text")
-    scored = language_model.score_texts(docs, ~held_out, *language_model.fit(sample, model), model)
+    registers, first = language_model.start(sample, model)
+    learned = language_model.learn(docs.where(~held_out).select("text"), first, model)
+    scored = language_model.score_texts(docs, ~held_out, registers, learned, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
