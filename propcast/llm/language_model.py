@@ -33,13 +33,13 @@ from propcast.llm.texts import Spans, gather, words
 #: Texts per chunk.
 CHUNK = 3500
 #: Texts from which one copy of the attention model learns.
-PART = 30_000
+PART = 10_000
 #: Share of a word's chance that comes from the corpus counts.
 COUNTED = 0.8
 #: Groups of texts with word counts of their own, and frequent words that tell them apart.
 REGISTERS, FREQUENT = 6, 200
 #: Words whose pieces are scored at once, and bytes of text that are learned from at once.
-WORDS_AT_ONCE, TEXT_AT_ONCE = 60_000, 1 << 20
+WORDS_AT_ONCE, TEXT_AT_ONCE = 60_000, 1 << 22
 #: Hashes that stand for the end of a text, for all tokens and for the number of distinct ones.
 END, ALL, DISTINCT = -1, -2, -3
 
