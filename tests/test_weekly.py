@@ -7,7 +7,10 @@ import os
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from propcast import rules
+from propcast.operators import board
 from propcast.plans import weekly
 
 
@@ -79,3 +82,21 @@ def test_written_reports(spark, data_dir):
     export = spark.read.option("header", "true").csv(paths["export"]).toPandas()
     expected = weekly.optimizer_export(spark, data_dir).toPandas()
     assert sorted(export.Name) == sorted(expected.Name)
+
+
+@pytest.mark.parametrize("pair,expected", [(board.over_under_pair, 1000 * 1000), (board.distinct_pairs, 1000 * 20)])
+def test_pairs_of_one_player_are_made_in_many_tasks(spark, pair, expected):
+    sides = spark.range(2000).select(
+        F.lit("A").alias("participant_name"), F.lit("Receptions").alias("subcategory_name"),
+        F.when(F.col("id") % 2 == 0, "Over").otherwise("Under").alias("outcome_label"), (F.col("id") / 4).alias("outcome_line"),
+        (F.col("id") % 40).cast("int").alias("odds"), F.timestamp_seconds("id").alias("timestamp"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = [r["count"] for r in pair(sides).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(sizes) == expected
+    assert max(sizes) < 0.6 * sum(sizes)
