@@ -155,8 +155,7 @@ def distinct_pairs(sides: DataFrame) -> DataFrame:
     distinct pair once and the hot player's repeats never meet.
     """
     over, under = _sides(sides)
-    keys = ["participant_name", "subcategory_name"]
-    return over.distinct().join(under.distinct(), keys, "inner").select(*BOARD_COLUMNS)
+    return _joined(over.distinct(), under.distinct()).select(*BOARD_COLUMNS)
 
 
 def market_board(offers: DataFrame, minutes: int = rules.LATEST_RUN_MINUTES,
@@ -166,11 +165,8 @@ def market_board(offers: DataFrame, minutes: int = rules.LATEST_RUN_MINUTES,
     Ordered by player (nulls last), then stamp descending, when ``ordered``.
     """
     latest = latest_run_filter(offers, minutes, cutoff)
-    board = (
-        distinct_pairs(market_side_filter(latest))
-        .unionByName(one_sided_market(latest))
-        .distinct()
-    )
+    # Both parts are sets, and of different markets, so the union needs no pass to remove copies.
+    board = distinct_pairs(market_side_filter(latest)).unionByName(one_sided_market(latest))
     if ordered:
         board = board.orderBy(F.asc_nulls_last("participant_name"), F.desc("timestamp"))
     return board
