@@ -3,7 +3,10 @@
 import json
 import os
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 import brute
 from oracle import assert_same_bag
@@ -186,3 +189,18 @@ def test_find_key(spark, data_dir, payloads):
         if events and events[0] and events[0].get("eventId") is not None:
             assert v == brute.as_text(events[0]["eventId"])
         assert c == occurrences(doc, "eventId")
+
+
+@pytest.mark.parametrize("job", [ingest.json_find_key, ingest.json_flatten_paths])
+def test_long_payloads_reach_python_in_small_batches(spark, tmp_out, job):
+    @pandas_udf("long")
+    def batch_size(texts: pd.Series) -> pd.Series:
+        return pd.Series([int(texts.str.len().sum())] * len(texts))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    body = F.concat(F.lit('{"eventId": "'), F.repeat(F.lit("x"), 100_000), F.lit('"}'))
+    rows = spark.range(0, 300, 1, 1).select(F.concat("id", F.lit(".json")).alias("file_name"), F.lit("a").alias("feed"), F.current_timestamp().alias("landed_at"), body.alias("body"))
+    rows.write.parquet(f"{tmp_out}/snapshot_payloads.parquet")
+    job(spark, tmp_out)
+    stored = spark.read.parquet(f"{tmp_out}/snapshot_payloads.parquet")
+    assert stored.select(batch_size("body").alias("n")).agg(F.max("n")).first()[0] < 2 * ingest.BATCH_BYTES
