@@ -110,6 +110,27 @@ def test_near_copies_at_the_limit_are_found(spark):
     assert found <= {(i + 1, i) for i in range(0, 600, 2)} and len(found) >= 297
 
 
+def test_every_copy_with_a_changed_word_is_found(spark):
+    texts = []
+    for i in range(600):
+        passage = text_of(i, 52)
+        copy = passage.copy()
+        copy[8 + i % 36] = "changed"
+        texts += [text_of(1000 + i, 60) + passage + text_of(2000 + i, 60), text_of(3000 + i, 60) + copy + text_of(4000 + i, 60)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.source) for r in passages.repeated_passages(docs).collect()} == {(i + 1, i) for i in range(0, 1200, 2)}
+
+
+def test_passages_made_of_common_lines_are_found(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHORT_LIST", 4)
+    lines = [text_of(i, 30) for i in range(12)]
+    texts = [text_of(100 + i, 60) + lines[i % 12] + text_of(300 + i, 60) for i in range(96)]
+    # Each line stands in many documents, but these two lines follow each other in three only.
+    texts += [text_of(500 + i, 60) + lines[3] + lines[7] + text_of(600 + i, 60) for i in range(3)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.source) for r in passages.repeated_passages(docs).collect()} == {(97, 96), (98, 96)}
+
+
 def test_interleaved_alignments_are_merged_by_shift():
     met = [{"shift": 100 * k, "first": f, "last": 60 + f, "function": f} for f in range(2) for k in range(30)]
     assert len(passages._merged(met, 2)) == 30
