@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from propcast.llm import near_duplicates, passages, vector_search
+from propcast.llm import near_duplicates, passages, queries, vector_search
 from propcast.llm.components import connected
 
 
@@ -131,6 +132,26 @@ def test_passages_made_of_common_lines_are_found(spark, monkeypatch):
     assert {(r.doc_id, r.source) for r in passages.repeated_passages(docs).collect()} == {(97, 96), (98, 96)}
 
 
+def test_parts_of_one_long_source_are_found(spark):
+    source = text_of(1, 6000)
+    texts = [source] + [text_of(10 + i, 60) + source[150 * i : 150 * i + 70] for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: (r.source, r.start_word, r.end_word, r.source_word) for r in passages.repeated_passages(docs).collect()}
+    assert rows == {i + 1: (0, 60, 130, 150 * i) for i in range(40)}
+
+
+def test_long_rows_travel_in_small_batches(spark, tmp_out):
+    rows = spark.range(40, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 200_000).alias("text"))
+    rows.write.parquet(f"{tmp_out}/documents.parquet")
+
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    largest = queries.read(spark, tmp_out, "documents").select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0]
+    assert largest < 2 * queries.BYTES_PER_BATCH
+
+
 def test_interleaved_alignments_are_merged_by_shift():
     met = [{"shift": 100 * k, "first": f, "last": 60 + f, "function": f} for f in range(2) for k in range(30)]
     assert len(passages._merged(met, 2)) == 30
