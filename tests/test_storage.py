@@ -1,12 +1,14 @@
 """Upsert versions, table append and the alias map round trip."""
 
 import os
+import pathlib
 import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
 
+from propcast import session
 from propcast.session import fresh_dir
 from propcast.sources import storage
 from propcast.sources.keyed import KeyedTable
@@ -100,3 +102,25 @@ def test_sql_over_stored_tables(spark):
     n = sql_query(spark, data_dir, "SELECT count(*) FROM roster WHERE position = :pos", {"pos": "QB"}).first()[0]
     expected = spark.read.parquet(f"{data_dir}/roster.parquet").where("position = 'QB'").count()
     assert n == expected
+
+
+def _part_files(path):
+    """Numbers of the tasks that wrote the files below a folder."""
+    return {f.name.split("-")[1] for f in pathlib.Path(path).rglob("part-*")}
+
+
+def test_payloads_of_one_task_are_archived_by_many(spark, tmp_out):
+    rows = [(f"a_202409051000{i:02d}.json", "a", f"body {i}\n") for i in range(40)]
+    payloads = spark.createDataFrame(rows, "file_name string, feed string, body string").coalesce(1)
+    storage.raw_snapshot_write(payloads, f"{tmp_out}/raw")
+    assert len(_part_files(f"{tmp_out}/raw")) > 8
+    back = storage.raw_snapshot_read(spark, f"{tmp_out}/raw").select("stamp", "body").collect()
+    assert sorted(map(tuple, back)) == [(f[2:16], body) for f, _, body in rows]
+
+
+def test_listing_limit_lasts_only_for_the_block(spark):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    with session.few_listing_tasks(spark):
+        assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(name) == before
