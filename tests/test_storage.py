@@ -124,3 +124,12 @@ def test_listing_limit_lasts_only_for_the_block(spark):
     with session.few_listing_tasks(spark):
         assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism
     assert spark.conf.get(name) == before
+
+
+def test_an_arranged_batch_keeps_its_order(spark, tmp_out):
+    schema = "n int, timestamp timestamp_ntz"
+    rows = spark.sql("select cast(id as int) n, timestamp_ntz'2024-09-05 10:00:00' - make_dt_interval(id) timestamp from range(0, 50, 1, 1)")
+    storage.table_append(spark, rows, f"{tmp_out}/t", rows.schema, arranged=True)
+    storage.table_append(spark, rows, f"{tmp_out}/t", rows.schema, arranged=True)
+    written = [[r.n for r in spark.read.schema(schema).parquet(str(f)).collect()] for f in pathlib.Path(f"{tmp_out}/t").glob("part-*")]
+    assert [w for w in written if w] == [list(range(50))] * 2
