@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from propcast import rules
 from propcast.functions import odds
 from propcast.operators import board, players
-from propcast.session import fresh_dir
+from propcast.session import fresh_dir, shuffle_partitions
 from propcast.tables import read_table, sql_query
 
 #: Offers, players and first and last stamp per market.
@@ -55,11 +55,13 @@ def price_stretches(offers: DataFrame) -> DataFrame:
 
     A series has one price per stamp, the greatest if rows differ.  A stretch lasts
     until the series' next stamp with another price; missed polls end nothing, and
-    late rows count at their own stamp.  Repeated rows are combined before the
-    shuffle, so a window holds at most one row per poll.
+    late rows count at their own stamp.  Rows are dealt by series, all lines together,
+    and only then combined: a task that combined the polls of a large stored file
+    would hold them all.  One shuffle serves the groups and the windows.
     """
     price = odds.parse_american("outcome_oddsAmerican", zero_is_null=True)
     polls = offers.select(*SERIES, "timestamp", price.alias("odds")).where("odds is not null")
+    polls = polls.repartition(shuffle_partitions(offers.sparkSession), *SERIES[:-1])
     polls = polls.groupBy(*SERIES, "timestamp").agg(F.max("odds").alias("odds"))
     series = Window.partitionBy(*SERIES)
     ordered = series.orderBy("timestamp")

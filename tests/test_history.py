@@ -43,3 +43,11 @@ def test_game_status_takes_the_newest_appearance(spark):
     rows.append(("season-x_20240909000000.json", "season-x", body(old)))
     got = P.game_status(P.parsed_only(spark.createDataFrame(rows, "file_name string, feed string, body string"))).collect()
     assert [tuple(r) for r in got] == [("5", "new", None, None, None, None, 3, None, True, 2, "a_20240902000000.json")]
+
+
+def test_price_history_shuffles_its_polls_once(spark):
+    schema = "offer_eventId string, subcategory_name string, offer_label string, outcome_label string, participant_name string, "
+    polls = spark.createDataFrame([], schema + "outcome_line double, outcome_oddsAmerican string, timestamp timestamp_ntz")
+    plan = history.price_stretches(polls)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") > plan.rindex("HashAggregate")

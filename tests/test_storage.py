@@ -12,6 +12,7 @@ from propcast import session
 from propcast.session import fresh_dir
 from propcast.sources import storage
 from propcast.sources.keyed import KeyedTable
+from propcast.tables import read_table
 
 
 SCHEMA = T.StructType().add("k", "string").add("v", "integer").add("batch_id", "integer")
@@ -133,3 +134,14 @@ def test_an_arranged_batch_keeps_its_order(spark, tmp_out):
     storage.table_append(spark, rows, f"{tmp_out}/t", rows.schema, arranged=True)
     written = [[r.n for r in spark.read.schema(schema).parquet(str(f)).collect()] for f in pathlib.Path(f"{tmp_out}/t").glob("part-*")]
     assert [w for w in written if w] == [list(range(50))] * 2
+
+
+def test_shuffles_begin_with_more_partitions_for_larger_tables(spark, tmp_out, monkeypatch):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    spark.range(10_000).write.parquet(f"{tmp_out}/ids.parquet")
+    monkeypatch.setattr(session, "STORED_PER_PARTITION", 1000)
+    try:
+        assert read_table(spark, tmp_out, "ids").count() == 10_000
+        assert int(spark.conf.get(name)) > 30
+    finally:
+        spark.conf.unset(name)
